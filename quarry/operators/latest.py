@@ -1,0 +1,19 @@
+"""Newest version of each keyed record."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key: the row whose ``order`` columns are greatest.
+
+    ``max_by`` over a struct is an ordinary aggregate with a map-side partial
+    step, so a key with many versions is reduced before the shuffle.
+    """
+    values = [c for c in df.columns if c not in keys]
+    best = F.max_by(F.struct(*values), F.struct(*order))
+    return df.groupBy(*keys).agg(best.alias("_best")).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in values])
