@@ -31,6 +31,12 @@ SELECT movie_id, sum(rating) AS total, count(*) AS cnt, CAST(sum(rating) // coun
 FROM movie_ratings WHERE rating IS NOT NULL GROUP BY movie_id
 """
 
+# Count, sum and exact mean per film, null ratings skipped.
+STREAM_MOVIE_RATING_STATS_SQL = """
+SELECT movie_id, count(*) AS cnt, sum(rating) AS total, sum(rating) / count(*) AS mean_rating
+FROM movie_ratings WHERE rating IS NOT NULL GROUP BY movie_id
+"""
+
 # Ten catalogued films with the highest whole-number mean rating.
 MOVIE_TOP_AVG_SQL = """
 SELECT movie_id, avg_rating, title
