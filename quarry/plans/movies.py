@@ -9,7 +9,7 @@ before joining the much smaller catalogue.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregate import count_by, sum_count_mean
@@ -293,6 +293,37 @@ def genre_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def histogram_quantiles(hist: DataFrame, group: str, value: str, weight: str, quantiles: dict[str, float]) -> DataFrame:
+    """Quantiles of ``value`` per ``group`` from a histogram of counts.
+
+    For each requested fraction q the result is the smallest value whose
+    cumulative count reaches ``q * cnt``, so its rank range covers the exact
+    rank.  Each group's histogram has one row per distinct value, which for
+    star ratings is at most five rows however many ratings there are.
+    """
+    window = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    cumulative = hist.withColumn("_cum", F.sum(weight).over(window)).withColumn(
+        "_cnt", F.sum(weight).over(Window.partitionBy(group))
+    )
+    picks = [
+        F.min(F.when(F.col("_cum") >= F.lit(q) * F.col("_cnt"), F.col(value))).alias(name)
+        for name, q in quantiles.items()
+    ]
+    return cumulative.groupBy(group).agg(F.first("_cnt").cast("bigint").alias("cnt"), *picks)
+
+
+def genre_rating_quantiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Count, median and 90th percentile of valid ratings per genre."""
+    per_film = count_by(valid(ratings), ["movie_id", "rating"])
+    per_genre = (
+        per_film.join(movies.select("movie_id", "genres"), "movie_id")
+        .select(F.explode(genre_list(F.col("genres"))).alias("genre"), "rating", "cnt")
+        .groupBy("genre", "rating")
+        .agg(F.sum("cnt").alias("cnt"))
+    )
+    return histogram_quantiles(per_genre, "genre", "rating", "cnt", {"p50": 0.5, "p90": 0.9})
+
+
 def parse_titles(movies: DataFrame) -> DataFrame:
     """Name, release year and genre list of each catalogued film."""
     title = F.trim(F.col("title"))
@@ -429,5 +460,9 @@ def user_activity(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def approx_rating_quantiles_per_genre(spark: SparkSession, root: str) -> DataFrame:
+    return genre_rating_quantiles(*_tables(spark, root, "movie_ratings", "movies"))
+
+
 def movies_parsed(spark: SparkSession, root: str) -> DataFrame:
     return parse_titles(read_table(spark, root, "movies"))
