@@ -14,12 +14,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HOST = r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]*)"
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*://"
+_HOST = _SCHEME + r"(?:[^/?#@]*@)?([^/?#:]*)"
+
+
+def has_scheme(url: Column) -> Column:
+    return F.coalesce(url.rlike(_SCHEME), F.lit(False))
 
 
 def course_host(url: Column) -> Column:
-    """Host of a URL with a scheme; null when there is no scheme."""
-    return F.when(F.coalesce(url.rlike(_HOST), F.lit(False)), F.regexp_extract(url, _HOST, 1))
+    """Host of a URL with a scheme; empty when there is no scheme, which
+    also fails the dot test below, so one regex pass serves both."""
+    return F.regexp_extract(url, _HOST, 1)
 
 
 def is_course_url(url: Column) -> Column:

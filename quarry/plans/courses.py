@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.dates import utc_day
-from quarry.functions.urls import course_subject, course_teacher, course_host, is_course_url
+from quarry.functions.urls import course_subject, course_teacher, has_scheme, is_course_url
 from quarry.operators.aggregate import count_by
 from quarry.operators.ranking import (
     nest_ranked,
@@ -95,8 +95,9 @@ _COUNT_SCHEMA = T.StructType(
 def split_visits(visits: DataFrame) -> DataFrame:
     """Valid visits with ``subject`` and ``teacher`` added."""
     url = F.col("url")
-    return visits.where(is_course_url(url)).select(
-        "visited_at", "url", course_subject(url).alias("subject"), course_teacher(url).alias("teacher")
+    return (
+        visits.where(is_course_url(url))
+        .select("visited_at", "url", course_subject(url).alias("subject"), course_teacher(url).alias("teacher"))
     )
 
 
@@ -105,7 +106,7 @@ def rejected_visits(visits: DataFrame) -> DataFrame:
     url = F.col("url")
     reason = (
         F.when(url.isNull() | (url == ""), F.lit("empty url"))
-        .when(course_host(url).isNull(), F.lit("no scheme"))
+        .when(~has_scheme(url), F.lit("no scheme"))
         .otherwise(F.lit("host without a dot"))
     )
     return visits.where(~is_course_url(url)).withColumn("reason", reason)
