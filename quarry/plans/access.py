@@ -274,17 +274,26 @@ def approx_distinct_visitors_per_host(spark: SparkSession, root: str) -> DataFra
 
 def province_daily_counts_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Distinct requests per (UTC day, province), merged into a table keyed by
-    (day, province) and partitioned by day, replacing stored counts.  The
-    merge runs twice to show a rerun leaves the same table."""
+    (day, province) and partitioned by day, replacing stored counts.  A
+    rerun over the same log leaves the same table."""
     log, ranges = read_table(spark, root, "access_log"), read_table(spark, root, "ip_ranges")
+    return upsert_daily_counts(log, ranges, new_run_dir(spark, "province_daily_counts_upsert"))
+
+
+def daily_province_counts(log: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Distinct requests per (UTC day, province)."""
     requests = unique_requests(usable_requests(log).select("req_id", "log_time", "ip_num"))
     daily = count_by(requests.withColumn("day", utc_day(F.col("log_time"))), ["day", "ip_num"])
     labelled = label_provinces(daily, ranges)
-    counts = labelled.groupBy("day", "province").agg(F.sum("cnt").cast("bigint").alias("cnt"))
-    out = new_run_dir(spark, "province_daily_counts_upsert")
-    for _ in range(2):
-        merge_keyed(counts.select("province", "cnt", "day"), out, ["day", "province"], partition_by="day")
-    return read_keyed(spark, out, _DAILY_SCHEMA, partition_by="day").select("day", "province", "cnt")
+    return labelled.groupBy("day", "province").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+
+
+def upsert_daily_counts(log: DataFrame, ranges: DataFrame, table: str) -> DataFrame:
+    """Merge the daily counts into the table at ``table`` (partitioned by
+    day) and return the table's content."""
+    counts = daily_province_counts(log, ranges)
+    merge_keyed(counts.select("province", "cnt", "day"), table, ["day", "province"], partition_by="day")
+    return read_keyed(log.sparkSession, table, _DAILY_SCHEMA, partition_by="day").select("day", "province", "cnt")
 
 
 def unmatched_ips(spark: SparkSession, root: str) -> DataFrame:

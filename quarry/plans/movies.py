@@ -396,13 +396,16 @@ def rating_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def ratings_latest(spark: SparkSession, root: str) -> DataFrame:
     """Current ratings, upserted into a table keyed by (user_id, movie_id)
-    where a newer ``rated_at`` wins; the merge runs twice to show that a
-    rerun changes nothing.  Returns the table."""
-    latest = current_ratings(read_table(spark, root, "movie_ratings"))
-    out = new_run_dir(spark, "ratings_latest")
-    for _ in range(2):
-        merge_keyed(latest, out, ["user_id", "movie_id"], newer=["rated_at", "rating"])
-    return read_keyed(spark, out, SCHEMAS["movie_ratings"])
+    where a newer ``rated_at`` wins; merging the same ratings again changes
+    nothing.  Returns the table."""
+    return upsert_current_ratings(read_table(spark, root, "movie_ratings"), new_run_dir(spark, "ratings_latest"))
+
+
+def upsert_current_ratings(ratings: DataFrame, table: str) -> DataFrame:
+    """Merge the current ratings of ``ratings`` into the keyed table at
+    ``table`` and return the table's content."""
+    merge_keyed(current_ratings(ratings), table, ["user_id", "movie_id"], newer=["rated_at", "rating"])
+    return read_keyed(ratings.sparkSession, table, SCHEMAS["movie_ratings"])
 
 
 def ratings_load(spark: SparkSession, root: str) -> DataFrame:

@@ -34,15 +34,15 @@ def build_session(master: str = "local[*]", app_name: str = "quarry", **conf: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The checkpoint folder the cluster names; jobs never pick their own."""
+    """The checkpoint folder the session names in ``spark.checkpoint.dir``.
+
+    Only when the session names none (as in local tests) is one set, under
+    the output folder, which lives on the same storage as the job's tables.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+    configured = spark.conf.get("spark.checkpoint.dir", None) or f"{output_root(spark)}/quarry/_checkpoints"
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()
 

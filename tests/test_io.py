@@ -89,3 +89,18 @@ def test_merge_keyed_replaces_by_key_in_day_partitions(spark, tmp_path):
     merge_keyed(second, table, ["day", "province"], partition_by="day")
     stored = spark.read.parquet(table)
     assert sorted((r.province, r.cnt) for r in stored.collect()) == [("a", 7), ("b", 2)]
+
+
+def test_upsert_jobs_rerun_leave_the_same_table(spark, data_dir, tmp_path):
+    from quarry.plans import access, movies
+    from quarry.sources.tables import read_table
+
+    root = f"{data_dir}/sf0.001"
+    ratings = read_table(spark, root, "movie_ratings")
+    first = sorted(tuple(r) for r in movies.upsert_current_ratings(ratings, str(tmp_path / "r")).collect())
+    again = sorted(tuple(r) for r in movies.upsert_current_ratings(ratings, str(tmp_path / "r")).collect())
+    assert first == again == sorted(tuple(r) for r in movies.current_ratings(ratings).collect())
+    log, ranges = read_table(spark, root, "access_log"), read_table(spark, root, "ip_ranges")
+    first = sorted(tuple(r) for r in access.upsert_daily_counts(log, ranges, str(tmp_path / "d")).collect())
+    again = sorted(tuple(r) for r in access.upsert_daily_counts(log, ranges, str(tmp_path / "d")).collect())
+    assert first == again == sorted(tuple(r) for r in access.daily_province_counts(log, ranges).collect())
