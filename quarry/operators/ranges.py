@@ -98,6 +98,7 @@ def range_lookup(
     start: str = "start_ip",
     end: str = "end_ip",
     broadcast_limit: int = DEFAULT_BROADCAST_ROWS,
+    size_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add the ``payload`` columns of the range containing ``key`` to every
     row of ``facts``; rows in no range get ``defaults`` (or null).
@@ -107,9 +108,13 @@ def range_lookup(
     broadcast when its checked size allows, so the fact table is never
     shuffled; beyond that it is an ordinary equi-join on the bucket, where
     adaptive execution splits a hot bucket.
+
+    ``size_from`` may name a cheaper table whose ranges contain those of
+    ``ranges`` (such as the raw ranges before ``normalize_ranges``); its
+    expansion bounds the real one and is used to pick the bucket width.
     """
     defaults = defaults or {}
-    bits, expanded = choose_bucket_bits(ranges, start, end)
+    bits, expanded = choose_bucket_bits(ranges if size_from is None else size_from, start, end)
     lo, hi = F.col(start), F.col(end)
     table = ranges.select(
         F.explode(F.sequence(F.shiftright(lo, bits), F.shiftright(hi, bits))).alias("_rbkt"),

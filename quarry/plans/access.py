@@ -183,7 +183,12 @@ def label_provinces(facts: DataFrame, ranges: DataFrame, extra: tuple[str, ...]
     """Add ``province`` ('' when no range holds ``ip_num``) and ``extra``
     range columns (null when none does) to every row of ``facts``."""
     return range_lookup(
-        facts, "ip_num", province_ranges(ranges, extra), ["province", *extra], defaults={"province": ""}
+        facts,
+        "ip_num",
+        province_ranges(ranges, extra),
+        ["province", *extra],
+        defaults={"province": ""},
+        size_from=valid_ranges(ranges),
     )
 
 
@@ -305,6 +310,7 @@ def unmatched_ips(spark: SparkSession, root: str) -> DataFrame:
         "ip_num",
         normalize_ranges(ranges, order=("range_id",)).select("start_ip", "end_ip", "range_id"),
         ["range_id"],
+        size_from=valid_ranges(ranges),
     )
     return marked.where(F.col("range_id").isNull()).select("ip_num", "cnt")
 
