@@ -19,6 +19,7 @@ _HOST = _SCHEME + r"(?:[^/?#@]*@)?([^/?#:]*)"
 
 
 def has_scheme(url: Column) -> Column:
+    """True when the URL starts with a scheme and ``://``."""
     return F.coalesce(url.rlike(_SCHEME), F.lit(False))
 
 
@@ -34,8 +35,10 @@ def is_course_url(url: Column) -> Column:
 
 
 def course_subject(url: Column) -> Column:
+    """Host up to its first dot."""
     return F.substring_index(course_host(url), ".", 1)
 
 
 def course_teacher(url: Column) -> Column:
+    """Everything after the URL's last ``/``; empty after a trailing slash."""
     return F.substring_index(url, "/", -1)

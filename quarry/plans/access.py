@@ -239,6 +239,7 @@ def access_log_enriched(spark: SparkSession, root: str) -> DataFrame:
 
 
 def province_city_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct requests per province and city of the client address."""
     log, ranges = read_table(spark, root, "access_log"), read_table(spark, root, "ip_ranges")
     labelled = label_provinces(requests_per_address(log, distinct_requests=True), ranges, extra=("city",))
     return labelled.groupBy("province", "city").agg(F.sum("cnt").cast("bigint").alias("cnt"))
@@ -268,6 +269,7 @@ def approx_distinct_ips_per_province(spark: SparkSession, root: str) -> DataFram
 
 
 def approx_distinct_visitors_per_host(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct requests per host, exact, and an HLL estimate of its distinct client addresses as written."""
     log = unique_requests(
         read_table(spark, root, "access_log").where(F.col("ip").isNotNull()).select("req_id", "host", "ip")
     )
@@ -316,16 +318,19 @@ def unmatched_ips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_client_ips(spark: SparkSession, root: str) -> DataFrame:
+    """The ten client addresses, as written, with the most distinct requests."""
     log = unique_requests(read_table(spark, root, "access_log").where(F.col("ip").isNotNull()).select("req_id", "ip"))
     return top_k(count_by(log, ["ip"]), 10, [F.desc("cnt"), F.asc("ip")])
 
 
 def hourly_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct requests per UTC hour and HTTP status."""
     log = unique_requests(read_table(spark, root, "access_log").select("req_id", "log_time", "status"))
     return count_by(log.withColumn("hour", utc_hour(F.col("log_time"))), ["hour", "status"])
 
 
 def host_top_paths(spark: SparkSession, root: str) -> DataFrame:
+    """The three most requested paths of each host, ties by path."""
     log = unique_requests(read_table(spark, root, "access_log").select("req_id", "host", "path"))
     counts = count_by(log, ["host", "path"])
     return top_k_per_group(counts, ["host"], [F.desc("cnt"), F.asc("path")], 3).select(
@@ -334,10 +339,12 @@ def host_top_paths(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ip_ranges_normalize(spark: SparkSession, root: str) -> DataFrame:
+    """The range table made disjoint, each address keeping the province of its first containing range."""
     return normalize_ranges(read_table(spark, root, "ip_ranges")).select("start_ip", "end_ip", "province")
 
 
 def ip_range_overlaps(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of valid ranges sharing addresses, with the number shared; a check on the range file."""
     return range_overlaps(read_table(spark, root, "ip_ranges"))
 
 

@@ -132,19 +132,23 @@ def course_visits_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def teacher_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Valid visits of every (subject, teacher) page."""
     return page_counts(read_table(spark, root, "course_visits"))
 
 
 def teacher_top_global(spark: SparkSession, root: str) -> DataFrame:
+    """The three most visited pages, ties by subject then teacher."""
     counts = page_counts(read_table(spark, root, "course_visits"))
     return top_k(counts, 3, [F.desc("cnt"), F.asc("subject"), F.asc("teacher")])
 
 
 def teacher_top_per_subject(spark: SparkSession, root: str) -> DataFrame:
+    """The two most visited teachers of each subject; tied teachers take separate places."""
     return _ranked(read_table(spark, root, "course_visits")).select("subject", "teacher", "cnt", "rnk")
 
 
 def teacher_top_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per subject, the two largest distinct visit counts, each with its smallest teacher."""
     counts = page_counts(read_table(spark, root, "course_visits"))
     return top_distinct_scores_per_group(counts, ["subject"], "cnt", "teacher", 2).select(
         "subject", "teacher", "cnt", "rnk"
@@ -182,6 +186,7 @@ def subject_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def teacher_share_in_subject(spark: SparkSession, root: str) -> DataFrame:
+    """Each page's share of its subject's valid visits."""
     counts = page_counts(read_table(spark, root, "course_visits"))
     totals = counts.groupBy("subject").agg(F.sum("cnt").alias("_total"))
     return counts.join(totals, "subject").select(

@@ -201,12 +201,14 @@ def genre_list(genres: Column) -> Column:
 
 
 def rating_stats(ratings: DataFrame) -> DataFrame:
+    """Sum, count, whole-number mean and exact mean of present ratings per film."""
     return sum_count_mean(rated(ratings), ["movie_id"], "rating").select(
         "movie_id", "total", "cnt", "avg_rating", "mean_rating"
     )
 
 
 def top_by_whole_mean(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` catalogued films with the highest whole-number mean rating, ties by id."""
     stats = rating_stats(ratings).join(movies.select("movie_id", "title"), "movie_id")
     return top_k(stats, k, [F.desc("avg_rating"), F.asc("movie_id")]).select(
         "movie_id", "avg_rating", "title"
@@ -214,6 +216,7 @@ def top_by_whole_mean(ratings: DataFrame, movies: DataFrame, k: int = 10) -> Dat
 
 
 def top_by_mean_with_votes(ratings: DataFrame, movies: DataFrame, min_votes: int = 10, k: int = 10) -> DataFrame:
+    """The ``k`` catalogued films with the best exact mean among films with ``min_votes`` valid ratings."""
     stats = (
         valid(ratings)
         .groupBy("movie_id")
@@ -342,37 +345,45 @@ def _tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 
 
 def movie_rating_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Sum, count and means of the ratings of every rated film."""
     return rating_stats(read_table(spark, root, "movie_ratings"))
 
 
 def movie_top_avg(spark: SparkSession, root: str) -> DataFrame:
+    """Ten catalogued films with the highest whole-number mean rating."""
     return top_by_whole_mean(*_tables(spark, root, "movie_ratings", "movies"))
 
 
 def movie_top_avg_min_votes(spark: SparkSession, root: str) -> DataFrame:
+    """Ten catalogued films with the best exact mean among films with ten or more valid ratings."""
     return top_by_mean_with_votes(*_tables(spark, root, "movie_ratings", "movies"))
 
 
 def movie_top_seen_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Of the films young men rated, the ten with most ratings from everyone."""
     return cohort_candidates(*_tables(spark, root, "movie_ratings", "movie_users"))
 
 
 def movie_top_in_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Ten catalogued films rated most often by women."""
     ratings, users, movies = _tables(spark, root, "movie_ratings", "movie_users", "movies")
     return top_rated_by(ratings, users.where(F.col("gender") == "F"), movies)
 
 
 def movie_top_for_young_men(spark: SparkSession, root: str) -> DataFrame:
+    """Ten catalogued films rated most often by men aged 18 to 24."""
     ratings, users, movies = _tables(spark, root, "movie_ratings", "movie_users", "movies")
     return top_rated_by(ratings, young_men(users), movies)
 
 
 def cohort_movies(spark: SparkSession, root: str) -> DataFrame:
+    """Films rated at least once by a young man."""
     ratings, users = _tables(spark, root, "movie_ratings", "movie_users")
     return rated(ratings).join(young_men(users), "user_id", "left_semi").select("movie_id").distinct()
 
 
 def ratings_with_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Every rating of a catalogued film with the film's title."""
     ratings, movies = _tables(spark, root, "movie_ratings", "movies")
     return ratings.join(movies.select("movie_id", "title"), "movie_id").select(
         "user_id", "movie_id", "rating", "rated_at", "title"
@@ -380,6 +391,7 @@ def ratings_with_titles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def movie_avg_by_gender(spark: SparkSession, root: str) -> DataFrame:
+    """Count and exact mean of valid ratings per film and rater gender M or F."""
     ratings, users = _tables(spark, root, "movie_ratings", "movie_users")
     raters = users.where(F.col("gender").isin("M", "F")).select("user_id", "gender")
     return (
@@ -391,6 +403,7 @@ def movie_avg_by_gender(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rating_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per film and star value, out-of-range values included."""
     return count_by(rated(read_table(spark, root, "movie_ratings")), ["movie_id", "rating"])
 
 
@@ -422,10 +435,12 @@ def ratings_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ratings_validation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rating rows failing each of five data checks."""
     return validation_report(*_tables(spark, root, "movie_ratings", "movie_users", "movies"))
 
 
 def genre_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Count and exact mean of valid ratings per genre."""
     per_genre = genre_ratings(*_tables(spark, root, "movie_ratings", "movies"))
     return per_genre.groupBy("genre").agg(
         F.sum("cnt").cast("bigint").alias("cnt"), (F.sum("total") / F.sum("cnt")).alias("mean_rating")
@@ -433,6 +448,7 @@ def genre_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def genre_top_movies(spark: SparkSession, root: str) -> DataFrame:
+    """The three most rated films of each genre."""
     per_genre = genre_ratings(*_tables(spark, root, "movie_ratings", "movies"))
     return top_k_per_group(per_genre, ["genre"], [F.desc("cnt"), F.asc("movie_id")], 3).select(
         "genre", "rnk", "movie_id", "cnt"
@@ -440,6 +456,7 @@ def genre_top_movies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def age_band_top_movies(spark: SparkSession, root: str) -> DataFrame:
+    """The three most rated films within each ten-year age band of raters."""
     ratings, users = _tables(spark, root, "movie_ratings", "movie_users")
     bands = users.where(F.col("age").between(1, 120)).select(
         "user_id", (F.floor(F.col("age") / 10) * 10).cast("int").alias("band")
@@ -451,6 +468,7 @@ def age_band_top_movies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per rater: valid ratings, their mean, first and last rating time."""
     return (
         valid(read_table(spark, root, "movie_ratings"))
         .groupBy("user_id")
@@ -464,8 +482,10 @@ def user_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_rating_quantiles_per_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Count, median and 90th percentile of valid ratings per genre."""
     return genre_rating_quantiles(*_tables(spark, root, "movie_ratings", "movies"))
 
 
 def movies_parsed(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue titles split into name and year, genres into a list."""
     return parse_titles(read_table(spark, root, "movies"))

@@ -59,6 +59,7 @@ EMPLOYEES_VIEW = "employees"
 
 
 def complete_staff(staff: DataFrame) -> DataFrame:
+    """Staff rows with both age and lessons taught."""
     return staff.where(F.col("age").isNotNull() & F.col("works").isNotNull())
 
 
@@ -86,14 +87,17 @@ def rank_in_age(staff: DataFrame) -> DataFrame:
 
 
 def unique_employees(employees: DataFrame) -> DataFrame:
+    """One row per ``emp_id``; repeated rows are copies."""
     return employees.dropDuplicates(["emp_id"])
 
 
 def staff_sorted(spark: SparkSession, root: str) -> DataFrame:
+    """Staff by age, then lessons taught descending, then id, with positions."""
     return sorted_staff(read_table(spark, root, "staff_roster"))
 
 
 def staff_rank_in_age(spark: SparkSession, root: str) -> DataFrame:
+    """Dense rank of lessons taught among staff of the same age."""
     return rank_in_age(read_table(spark, root, "staff_roster"))
 
 
@@ -105,6 +109,7 @@ def emp_projection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def employees_by_dept(spark: SparkSession, root: str) -> DataFrame:
+    """Headcount and salary and bonus totals per department."""
     employees = unique_employees(read_table(spark, root, "employees"))
     return employees.groupBy("dept").agg(
         F.count(F.lit(1)).alias("headcount"),
@@ -114,6 +119,7 @@ def employees_by_dept(spark: SparkSession, root: str) -> DataFrame:
 
 
 def employees_top_paid_per_job(spark: SparkSession, root: str) -> DataFrame:
+    """The two best-paid employees of each job, pay being salary plus bonus."""
     employees = unique_employees(read_table(spark, root, "employees")).where(F.col("sale").isNotNull())
     paid = employees.withColumn(
         "pay", F.col("sale").cast("bigint") + F.coalesce(F.col("money"), F.lit(0)).cast("bigint")

@@ -123,20 +123,25 @@ def word_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def text_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """One row per space-separated token with its line and position."""
     return tokens(read_table(spark, root, "text_lines"))
 
 
 def text_line_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Copies, first line and token count of every distinct line text."""
     return line_stats(read_table(spark, root, "text_lines"))
 
 
 def word_count_folded(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts ignoring case and surrounding punctuation."""
     return folded_word_counts(read_table(spark, root, "text_lines"))
 
 
 def word_bigrams(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of adjacent non-empty token pairs within lines."""
     return bigram_counts(read_table(spark, root, "text_lines"))
 
 
 def approx_word_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens above 0.1% of all tokens, counted in bounded memory."""
     return frequent_words(read_table(spark, root, "text_lines"))

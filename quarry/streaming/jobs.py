@@ -229,6 +229,7 @@ def _keyed_table(spark: SparkSession, table: str, fields: list[tuple[str, T.Data
 
 
 def stream_word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Running token counts of ``text_lines`` read as a stream."""
     table, ck = _places(spark, "stream_word_count")
     landing, glob = _landing(root, "text_lines")
     _run(start_word_count(spark, landing, table, ck, file_glob=glob))
@@ -236,6 +237,7 @@ def stream_word_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_teacher_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running visit counts per page of ``course_visits`` read as a stream."""
     table, ck = _places(spark, "stream_teacher_counts")
     landing, glob = _landing(root, "course_visits")
     _run(start_teacher_counts(spark, landing, table, ck, file_glob=glob))
@@ -245,6 +247,7 @@ def stream_teacher_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_teacher_top_per_subject(spark: SparkSession, root: str) -> DataFrame:
+    """The published top-two teachers per subject after the stream caught up."""
     table, ck = _places(spark, "stream_teacher_top_per_subject")
     landing, glob = _landing(root, "course_visits")
     _run(start_teacher_top_per_subject(spark, landing, table, ck, file_glob=glob))
@@ -256,6 +259,7 @@ def stream_teacher_top_per_subject(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_movie_rating_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Running count, sum and mean rating per film."""
     table, ck = _places(spark, "stream_movie_rating_stats")
     landing, glob = _landing(root, "movie_ratings")
     _run(start_movie_rating_stats(spark, landing, table, ck, file_glob=glob))
@@ -267,6 +271,7 @@ def stream_movie_rating_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_ratings_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Current rating per (user, film), upserted batch by batch."""
     table, ck = _places(spark, "stream_ratings_latest")
     landing, glob = _landing(root, "movie_ratings")
     _run(start_ratings_latest(spark, landing, table, ck, file_glob=glob))
@@ -278,6 +283,7 @@ def stream_ratings_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_ip_province_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running request counts per province."""
     table, ck = _places(spark, "stream_ip_province_counts")
     landing, glob = _landing(root, "access_log")
     ranges = read_table(spark, root, "ip_ranges")
@@ -286,6 +292,7 @@ def stream_ip_province_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_access_log_load(spark: SparkSession, root: str) -> DataFrame:
+    """Continuously loaded valid requests, once per ``req_id``."""
     run = new_run_dir(spark, "stream_access_log_load")
     landing, glob = _landing(root, "access_log")
     _run(start_access_log_load(spark, landing, f"{run}/requests", f"{run}/quarantine", f"{run}/checkpoint", file_glob=glob))
@@ -295,6 +302,7 @@ def stream_access_log_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_province_hourly_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly request counts per province, published once each hour closes."""
     table, ck = _places(spark, "stream_province_hourly_windows")
     landing, glob = _landing(root, "access_log")
     ranges = read_table(spark, root, "ip_ranges")
