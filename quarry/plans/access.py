@@ -53,8 +53,8 @@ WITH ip AS (
 r AS (SELECT * FROM ip_ranges WHERE start_ip <= end_ip),
 hit AS (
   SELECT ip._row, count(r.start_ip) AS n_hit,
-         arg_min(r.province, (r.start_ip, r.end_ip, r.province)) AS province_hit,
-         arg_min(r.city, (r.start_ip, r.end_ip, r.province, r.range_id)) AS city_hit
+         arg_min_null(r.province, (r.start_ip, r.end_ip, r.province)) AS province_hit,
+         arg_min_null(r.city, (r.start_ip, r.end_ip, r.province, r.range_id)) AS city_hit
   FROM ip LEFT JOIN r ON ip.ip_num BETWEEN r.start_ip AND r.end_ip GROUP BY ip._row),
 labelled AS (
   SELECT ip.*, n_hit, CASE WHEN n_hit = 0 THEN '' ELSE province_hit END AS prov,
