@@ -367,12 +367,14 @@ def host_link_rank(spark: SparkSession, root: str) -> DataFrame:
 
 def load_requests(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the log into valid requests (once per ``req_id``, with the
-    strict ``ip_num``) and rejected rows with a reason."""
-    unique = unique_requests(log)
-    number = strict_ipv4_number(F.col("ip"))
-    checked = unique.withColumn("ip_num", number)
+    strict ``ip_num``) and rejected rows, as received, with a reason.
+
+    Copies of a request are identical, so validity is checked before the
+    de-duplication and only valid rows are shuffled by ``req_id``.
+    """
+    checked = log.withColumn("ip_num", strict_ipv4_number(F.col("ip")))
     columns = [f.name for f in SCHEMAS["access_log"].fields]
-    good = checked.where(F.col("ip_num").isNotNull()).select(*columns[:3], "ip_num", *columns[3:])
+    good = unique_requests(checked.where(F.col("ip_num").isNotNull())).select(*columns[:3], "ip_num", *columns[3:])
     reason = F.when(F.col("ip").isNull(), F.lit("null ip")).otherwise(F.lit("malformed ip"))
     bad = checked.where(F.col("ip_num").isNull()).drop("ip_num").withColumn("reason", reason)
     return good, bad
