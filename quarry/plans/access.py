@@ -101,6 +101,13 @@ UNMATCHED_IPS_SQL = _lookup_sql(
     _DISTINCT_LOG, "SELECT ip_num, count(DISTINCT req_id) AS cnt FROM labelled WHERE n_hit = 0 GROUP BY 1"
 )
 
+# Requests per UTC hour and province of the client address, every row counted.
+PROVINCE_HOURLY_COUNTS_SQL = _lookup_sql(
+    "access_log",
+    "SELECT timezone('UTC', date_trunc('hour', timezone('UTC', log_time))) AS hour, prov AS province,"
+    " count(*) AS cnt FROM labelled GROUP BY 1, 2",
+)
+
 # Ten client addresses, as written, with the most distinct requests.
 TOP_CLIENT_IPS_SQL = """
 SELECT ip, count(DISTINCT req_id) AS cnt FROM access_log WHERE ip IS NOT NULL
@@ -317,6 +324,17 @@ def unmatched_ips(spark: SparkSession, root: str) -> DataFrame:
     return marked.where(F.col("range_id").isNull()).select("ip_num", "cnt")
 
 
+def province_hourly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per UTC hour and province, every row counted: the batch
+    answer that the hourly streaming windows converge to for closed hours."""
+    log, ranges = read_table(spark, root, "access_log"), read_table(spark, root, "ip_ranges")
+    hourly = count_by(
+        usable_requests(log).select(utc_hour(F.col("log_time")).alias("hour"), "ip_num"), ["hour", "ip_num"]
+    )
+    labelled = label_provinces(hourly, ranges)
+    return labelled.groupBy("hour", "province").agg(F.sum("cnt").cast("bigint").alias("cnt"))
+
+
 def top_client_ips(spark: SparkSession, root: str) -> DataFrame:
     """The ten client addresses, as written, with the most distinct requests."""
     log = unique_requests(read_table(spark, root, "access_log").where(F.col("ip").isNotNull()).select("req_id", "ip"))
