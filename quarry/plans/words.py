@@ -75,11 +75,10 @@ def word_counts_from_text(spark: SparkSession, path: str) -> DataFrame:
 
 def line_stats(lines: DataFrame) -> DataFrame:
     """Per distinct line text: copies, first line number and token count."""
-    return lines.groupBy("value").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min("line_no").alias("first_line"),
-        F.size(F.first(space_tokens(F.col("value")))).cast("int").alias("tokens"),
+    stats = lines.groupBy("value").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("line_no").alias("first_line")
     )
+    return stats.withColumn("tokens", F.size(space_tokens(F.col("value"))).cast("int"))
 
 
 def folded_word_counts(lines: DataFrame) -> DataFrame:
