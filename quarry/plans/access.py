@@ -172,8 +172,14 @@ def usable_requests(log: DataFrame) -> DataFrame:
 
 
 def unique_requests(log: DataFrame) -> DataFrame:
-    """One row per ``req_id``; rows sharing a ``req_id`` are copies."""
-    return log.dropDuplicates(["req_id"])
+    """One row per ``req_id``.
+
+    Rows sharing a ``req_id`` are whole copies, so distinct rows are distinct
+    requests.  ``distinct`` groups on the row itself and stays a hash
+    aggregate, where keeping the first of each ``req_id`` would fall back to
+    a sort-based aggregate for string columns.
+    """
+    return log.distinct()
 
 
 def province_ranges(ranges: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -87,8 +87,9 @@ def rank_in_age(staff: DataFrame) -> DataFrame:
 
 
 def unique_employees(employees: DataFrame) -> DataFrame:
-    """One row per ``emp_id``; repeated rows are copies."""
-    return employees.dropDuplicates(["emp_id"])
+    """One row per ``emp_id``: rows sharing an ``emp_id`` are whole copies,
+    so distinct rows are distinct employees."""
+    return employees.distinct()
 
 
 def staff_sorted(spark: SparkSession, root: str) -> DataFrame:
