@@ -31,14 +31,15 @@ def choose_bucket_bits(ranges: DataFrame, start: str, end: str) -> tuple[int, in
     lo, hi = F.col(start), F.col(end)
     row = ranges.agg(
         F.count(F.lit(1)).alias("n"),
-        *[F.sum(_span(lo, hi, b)).alias(f"s{b}") for b in BUCKET_BITS],
+        # Summed as doubles so absurdly wide ranges cannot overflow the count.
+        *[F.sum(_span(lo, hi, b).cast("double")).alias(f"s{b}") for b in BUCKET_BITS],
     ).first()
     n = row["n"] or 0
     for bits in BUCKET_BITS:
         expanded = row[f"s{bits}"] or 0
         if expanded <= 2 * n + 65536:
-            return bits, expanded
-    return BUCKET_BITS[-1], row[f"s{BUCKET_BITS[-1]}"] or 0
+            return bits, int(expanded)
+    return BUCKET_BITS[-1], int(row[f"s{BUCKET_BITS[-1]}"] or 0)
 
 
 def valid_ranges(ranges: DataFrame, start: str = "start_ip", end: str = "end_ip") -> DataFrame:

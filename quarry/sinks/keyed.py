@@ -38,8 +38,8 @@ def read_keyed(
     )
     full = T.StructType(list(schema.fields) + ([part_field] if part_field else []))
     try:
+        # Resolving the relation checks that the folder exists.
         df = spark.read.schema(full).parquet(path)
-        df.limit(0).collect()
     except AnalysisException:
         return None
     return df.drop(BUCKET) if partition_by is None else df

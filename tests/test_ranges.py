@@ -76,3 +76,14 @@ def test_lookup_keeps_every_row_and_plans_a_hash_join(spark):
     plan = labelled._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "NestedLoopJoin" not in plan
+
+
+def test_wide_ranges_pick_coarse_buckets(spark):
+    huge = (1 << 62) - 1
+    rows = [(i, i * 10, huge - i, f"p{i}") for i in range(50)] + [(99, -(1 << 40), -5, "neg")]
+    ranges = spark.createDataFrame(rows, RANGE_SCHEMA)
+    keys = [0, 15, 1 << 40, huge, huge + 1, -(1 << 39), -4]
+    facts = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "row long, ip_num long")
+    labelled = range_lookup(facts, "ip_num", normalize_ranges(ranges), ["province"], {"province": ""})
+    got = sorted((r.row, r.province) for r in labelled.collect())
+    assert got == [(i, brute_label(k, rows)) for i, k in enumerate(keys)]
