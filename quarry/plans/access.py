@@ -407,8 +407,15 @@ def load_requests(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 def access_log_load(spark: SparkSession, root: str) -> DataFrame:
     """Valid requests to a table partitioned by UTC day, rejected rows with a
     reason to a quarantine folder.  Returns the stored valid requests."""
-    good, bad = load_requests(read_table(spark, root, "access_log"))
     out = new_run_dir(spark, "access_log_load")
-    write_table(good.withColumn("day", utc_day(F.col("log_time"))), f"{out}/requests", partition_by=["day"])
-    write_table(bad, f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/requests").drop("day")
+    return load_access_log(read_table(spark, root, "access_log"), f"{out}/requests", f"{out}/quarantine")
+
+
+def load_access_log(log: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """Write valid requests, once per ``req_id``, to ``table`` with one
+    folder per UTC day, and rejected rows with a reason to ``quarantine``.
+    Returns the stored requests."""
+    good, bad = load_requests(log)
+    write_table(good.withColumn("day", utc_day(F.col("log_time"))), table, partition_by=["day"])
+    write_table(bad, quarantine)
+    return log.sparkSession.read.parquet(table).drop("day")

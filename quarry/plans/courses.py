@@ -124,11 +124,16 @@ def _ranked(visits: DataFrame) -> DataFrame:
 def course_visits_load(spark: SparkSession, root: str) -> DataFrame:
     """Split every visit's URL; valid visits go to a table and the rest, with
     a reason, to a quarantine folder.  Returns the stored valid visits."""
-    visits = read_table(spark, root, "course_visits")
     out = new_run_dir(spark, "course_visits_load")
-    write_table(split_visits(visits), f"{out}/visits")
-    write_table(rejected_visits(visits), f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/visits")
+    return load_visits(read_table(spark, root, "course_visits"), f"{out}/visits", f"{out}/quarantine")
+
+
+def load_visits(visits: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """Write split visits to ``table`` and unsplittable ones, with a reason,
+    to ``quarantine``.  Returns the stored visits."""
+    write_table(split_visits(visits), table)
+    write_table(rejected_visits(visits), quarantine)
+    return visits.sparkSession.read.parquet(table)
 
 
 def teacher_counts(spark: SparkSession, root: str) -> DataFrame:

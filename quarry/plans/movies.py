@@ -423,15 +423,21 @@ def upsert_current_ratings(ratings: DataFrame, table: str) -> DataFrame:
 
 def ratings_load(spark: SparkSession, root: str) -> DataFrame:
     """Distinct valid ratings to a table, the rest to a quarantine folder."""
-    ratings = read_table(spark, root, "movie_ratings")
     out = new_run_dir(spark, "ratings_load")
-    write_table(valid(ratings).distinct(), f"{out}/ratings")
+    return load_ratings(read_table(spark, root, "movie_ratings"), f"{out}/ratings", f"{out}/quarantine")
+
+
+def load_ratings(ratings: DataFrame, table: str, quarantine: str) -> DataFrame:
+    """Write each distinct valid rating once to ``table`` and every rating
+    with a null or out-of-range value, with a reason, to ``quarantine``.
+    Returns the stored valid ratings."""
+    write_table(valid(ratings).distinct(), table)
     reason = F.when(F.col("rating").isNull(), F.lit("null rating")).otherwise(F.lit("rating out of range"))
     write_table(
         ratings.where(~F.coalesce(F.col("rating").between(1, 5), F.lit(False))).withColumn("reason", reason),
-        f"{out}/quarantine",
+        quarantine,
     )
-    return spark.read.schema(SCHEMAS["movie_ratings"]).parquet(f"{out}/ratings")
+    return ratings.sparkSession.read.schema(SCHEMAS["movie_ratings"]).parquet(table)
 
 
 def ratings_validation_report(spark: SparkSession, root: str) -> DataFrame:

@@ -139,6 +139,10 @@ def typed_employees(employees: DataFrame) -> DataFrame:
 
 def employees_load(spark: SparkSession, root: str) -> DataFrame:
     """Typed employee records written to a table and returned from it."""
-    out = new_run_dir(spark, "employees_load")
-    write_table(typed_employees(read_table(spark, root, "employees")), out)
-    return spark.read.parquet(out)
+    return load_employees(read_table(spark, root, "employees"), new_run_dir(spark, "employees_load"))
+
+
+def load_employees(employees: DataFrame, table: str) -> DataFrame:
+    """Write one typed record per ``emp_id`` to ``table`` and return them."""
+    write_table(typed_employees(employees), table)
+    return employees.sparkSession.read.parquet(table)

@@ -104,3 +104,28 @@ def test_upsert_jobs_rerun_leave_the_same_table(spark, data_dir, tmp_path):
     first = sorted(tuple(r) for r in access.upsert_daily_counts(log, ranges, str(tmp_path / "d")).collect())
     again = sorted(tuple(r) for r in access.upsert_daily_counts(log, ranges, str(tmp_path / "d")).collect())
     assert first == again == sorted(tuple(r) for r in access.daily_province_counts(log, ranges).collect())
+
+
+def test_loads_route_rejected_rows_to_quarantine(spark, data_dir, tmp_path):
+    from quarry.plans import access, courses, movies
+    from quarry.sources.tables import read_table
+
+    root = f"{data_dir}/odd"
+    ratings = read_table(spark, root, "movie_ratings")
+    kept = movies.load_ratings(ratings, str(tmp_path / "r"), str(tmp_path / "rq"))
+    rejected = spark.read.parquet(str(tmp_path / "rq"))
+    total = ratings.count()
+    assert kept.count() == movies.valid(ratings).distinct().count()
+    assert rejected.count() + movies.valid(ratings).count() == total
+    assert {r.reason for r in rejected.select("reason").distinct().collect()} <= {"null rating", "rating out of range"}
+
+    visits = read_table(spark, root, "course_visits")
+    stored = courses.load_visits(visits, str(tmp_path / "v"), str(tmp_path / "vq"))
+    assert stored.count() + spark.read.parquet(str(tmp_path / "vq")).count() == visits.count()
+
+    log = read_table(spark, root, "access_log")
+    requests = access.load_access_log(log, str(tmp_path / "a"), str(tmp_path / "aq"))
+    bad = spark.read.parquet(str(tmp_path / "aq"))
+    assert requests.select("req_id").distinct().count() == requests.count()
+    assert bad.where("ip IS NULL").count() == log.where("ip IS NULL").count()
+    assert requests.join(bad, "req_id", "left_semi").count() == 0
