@@ -169,13 +169,23 @@ def start_ip_province_counts(
 
 def start_access_log_load(
     spark: SparkSession, landing: str, table: str, quarantine: str, checkpoint: str, trigger: dict | None = None,
-    file_glob: str | None = None, max_files_per_trigger: int | None = None,
+    file_glob: str | None = None, max_files_per_trigger: int | None = None, dedup_horizon: str | None = None,
 ) -> StreamingQuery:
     """Continuous load: a ``req_id`` seen before is dropped however late it
     comes (its id stays in the query state); valid requests are appended to
-    ``table`` and rejected rows, with a reason, to ``quarantine``."""
+    ``table`` and rejected rows, with a reason, to ``quarantine``.
+
+    Keeping every id forever is what "however late" needs, and the state
+    grows with the log.  Passing ``dedup_horizon`` (for example ``"3 days"``)
+    bounds it instead: ids are forgotten once the watermark on ``log_time``
+    has moved that far past them, so only repeats within the horizon are
+    caught.
+    """
     log = read_table_stream(spark, landing, "access_log", file_glob, max_files_per_trigger)
-    first_seen = log.dropDuplicates(["req_id"])
+    if dedup_horizon:
+        first_seen = log.withWatermark("log_time", dedup_horizon).dropDuplicatesWithinWatermark(["req_id"])
+    else:
+        first_seen = log.dropDuplicates(["req_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

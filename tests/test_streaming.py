@@ -90,3 +90,16 @@ def test_province_counts_stream_counts_every_row(spark, data_dir, tmp_path):
     run_twice(lambda: jobs.start_ip_province_counts(spark, str(landing), ranges, table, ck), src, str(landing), "access_log")
     got = key_rows(jobs._keyed_table(spark, table, [("province", jobs.T.StringType()), ("cnt", jobs.T.LongType())]))
     assert got == key_rows(access.province_counts(read_table(spark, src, "access_log"), ranges))
+
+
+def test_access_log_load_with_bounded_state(spark, data_dir, tmp_path):
+    src = f"{data_dir}/sf0.001"
+    landing, out = tmp_path / "in", tmp_path / "out"
+    landing.mkdir()
+    land(src, str(landing), "access_log", 2, [0, 1])
+    jobs._run(jobs.start_access_log_load(
+        spark, str(landing), str(out / "req"), str(out / "bad"), str(out / "ck"), dedup_horizon="30 days"
+    ))
+    got = spark.read.parquet(str(out / "req")).drop("batch_id")
+    good, _ = access.load_requests(read_table(spark, src, "access_log"))
+    assert key_rows(got) == key_rows(good)
