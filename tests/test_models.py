@@ -125,3 +125,18 @@ def test_distinct_estimates_within_bounds(spark, data_dir):
     for p, (cnt, ips) in exact.items():
         assert approx[p][0] == cnt
         assert abs(approx[p][1] - ips) <= (0.05 * ips if ips >= 1000 else 50)
+
+
+def test_biased_model_beats_global_mean_on_held_out_ratings(spark, data_dir):
+    current = current_ratings(read_table(spark, f"{data_dir}/sf0.01", "movie_ratings")).select(
+        "user_id", "movie_id", "rating"
+    )
+    train, held_out = current.randomSplit([0.8, 0.2], seed=3)
+    model = recommend.fit_biased_model(train)
+    mean = train.agg(F.avg("rating")).first()[0]
+    scored = model.predict(held_out)
+    rmse, base = scored.agg(
+        F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2)),
+        F.sqrt(F.avg((F.lit(mean) - F.col("rating")) ** 2)),
+    ).first()
+    assert rmse < base
