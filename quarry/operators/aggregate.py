@@ -30,13 +30,3 @@ def sum_count_mean(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         .withColumn("mean_rating", F.col("total") / F.col("cnt"))
     )
 
-
-def distinct_count_with_rows(
-    df: DataFrame, keys: Sequence[str], row_id: str, distinct_of: str, rows_name: str, distinct_name: str
-) -> DataFrame:
-    """Per key, the number of distinct ``row_id`` and of distinct
-    ``distinct_of`` values.  Spark expands the two distinct aggregates so each
-    is shuffled on (key, value) first, which keeps hot keys spread out."""
-    return df.groupBy(*keys).agg(
-        F.countDistinct(row_id).alias(rows_name), F.countDistinct(distinct_of).alias(distinct_name)
-    )
