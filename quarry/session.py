@@ -39,12 +39,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only when the session names none (as in local tests) is one set, under
     the output folder, which lives on the same storage as the job's tables.
     """
-    current = spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Remote sessions have no context; checkpoint() reads the setting.
+        if not configured:
+            configured = f"{output_root(spark)}/quarry/_checkpoints"
+            spark.conf.set("spark.checkpoint.dir", configured)
+        return configured
+    current = context.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or f"{output_root(spark)}/quarry/_checkpoints"
-    spark.sparkContext.setCheckpointDir(configured)
-    return spark.sparkContext.getCheckpointDir()
+    context.setCheckpointDir(configured or f"{output_root(spark)}/quarry/_checkpoints")
+    return context.getCheckpointDir()
 
 
 def output_root(spark: SparkSession) -> str:
