@@ -73,6 +73,22 @@ SELECT subject, teacher, cnt, cnt / sum(cnt) OVER (PARTITION BY subject) AS shar
 FROM (SELECT subject, teacher, count(*) AS cnt FROM pages GROUP BY 1, 2)
 """
 
+# The most visited teacher of each subject on each UTC day.
+TEACHER_DAILY_TOP_SQL = """
+WITH parsed AS (
+  SELECT visited_at, url,
+         regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\\-]*://(?:[^/?#@]*@)?([^/?#:]*)', 1) AS host
+  FROM course_visits WHERE regexp_matches(url, '^[A-Za-z][A-Za-z0-9+.\\-]*://')),
+pages AS (
+  SELECT CAST(timezone('UTC', visited_at) AS DATE) AS day, split_part(host, '.', 1) AS subject,
+         regexp_extract(url, '[^/]*$') AS teacher
+  FROM parsed WHERE contains(host, '.'))
+SELECT day, subject, teacher, cnt FROM (
+  SELECT day, subject, teacher, count(*) AS cnt,
+         row_number() OVER (PARTITION BY day, subject ORDER BY count(*) DESC, teacher) AS rn
+  FROM pages GROUP BY 1, 2, 3) WHERE rn = 1
+"""
+
 # Valid visits with their subject and teacher.
 COURSE_VISITS_LOAD_SQL = """
 WITH parsed AS (

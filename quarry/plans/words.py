@@ -27,6 +27,17 @@ FROM (SELECT unnest(CASE WHEN value <> '' AND rtrim(value, ' ') = '' THEN []
 GROUP BY word ORDER BY cnt DESC, word
 """
 
+# Counts of lower-cased tokens without outer non-letter, non-digit characters.
+WORD_COUNT_FOLDED_SQL = """
+SELECT word, count(*) AS cnt
+FROM (SELECT regexp_replace(lower(t), '^[^\\pL\\pN]+|[^\\pL\\pN]+$', '', 'g') AS word
+      FROM (SELECT unnest(CASE WHEN value <> '' AND rtrim(value, ' ') = '' THEN []
+                               ELSE string_split(rtrim(value, ' '), ' ') END) AS t
+            FROM text_lines))
+WHERE word <> ''
+GROUP BY word
+"""
+
 # One row per token with its 1-based position in the line.
 TEXT_TOKENS_SQL = """
 SELECT line_no, CAST(generate_subscripts(t, 1) AS INTEGER) AS pos, unnest(t) AS token
