@@ -230,13 +230,23 @@ def top_by_mean_with_votes(ratings: DataFrame, movies: DataFrame, min_votes: int
 
 
 def cohort_candidates(ratings: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
-    """Films rated by the young-men cohort, ranked by ratings from everyone."""
-    seen = rated(ratings).select("user_id", "movie_id").join(young_men(users), "user_id")
-    candidates = seen.select("movie_id", "gender").distinct()
-    totals = count_by(rated(ratings), ["movie_id"])
-    return top_k(
-        candidates.join(totals, "movie_id"), k, [F.desc("cnt"), F.asc("movie_id"), F.asc("gender")]
-    ).select("movie_id", "gender", "cnt")
+    """Films rated by the young-men cohort, ranked by ratings from everyone.
+
+    One pass over the ratings: each rating is tagged with its rater's gender
+    spelling when the rater is in the cohort, and a single per-film
+    aggregate yields both the count from everyone and the set of cohort
+    spellings (a handful of values at most).
+    """
+    tagged = rated(ratings).select("user_id", "movie_id").join(
+        young_men(users).withColumnRenamed("gender", "_cohort_gender"), "user_id", "left"
+    )
+    per_film = tagged.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("cnt"), F.collect_set("_cohort_gender").alias("_genders")
+    )
+    candidates = per_film.select("movie_id", F.explode("_genders").alias("gender"), "cnt")
+    return top_k(candidates, k, [F.desc("cnt"), F.asc("movie_id"), F.asc("gender")]).select(
+        "movie_id", "gender", "cnt"
+    )
 
 
 def top_rated_by(ratings: DataFrame, cohort: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
@@ -260,29 +270,32 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
 
 
 def validation_report(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:
-    """Rows failing each check; all five checks are always listed."""
+    """Rows failing each check; all five checks are always listed.
+
+    Identical rows are grouped first (partial aggregation keeps repeats on
+    the map side), so one pass over the ratings feeds every check: repeats
+    come from the group sizes and the other checks count each group's rows.
+    """
+    groups = ratings.groupBy("user_id", "movie_id", "rating", "rated_at").agg(F.count(F.lit(1)).alias("_n"))
     known_users = users.select("user_id", F.lit(True).alias("_user"))
     known_movies = movies.select("movie_id", F.lit(True).alias("_movie"))
-    marked = ratings.join(known_users, "user_id", "left").join(known_movies, "movie_id", "left")
-    r = F.col("rating")
+    marked = groups.join(known_users, "user_id", "left").join(known_movies, "movie_id", "left")
+    r, n = F.col("rating"), F.col("_n")
+
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("long")
+
     flags = marked.agg(
-        F.sum(r.isNull().cast("long")).alias("null_rating"),
-        F.sum((r.isNotNull() & ~r.between(1, 5)).cast("long")).alias("out_of_range"),
-        F.sum(F.col("_user").isNull().cast("long")).alias("unknown_user"),
-        F.sum(F.col("_movie").isNull().cast("long")).alias("unknown_movie"),
-    )
-    repeats = (
-        ratings.groupBy("user_id", "movie_id", "rating", "rated_at")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("repeated_row"))
+        rows_where(r.isNull()).alias("null_rating"),
+        rows_where(r.isNotNull() & ~r.between(1, 5)).alias("out_of_range"),
+        rows_where(F.col("_user").isNull()).alias("unknown_user"),
+        rows_where(F.col("_movie").isNull()).alias("unknown_movie"),
+        F.coalesce(F.sum(n - 1), F.lit(0)).cast("long").alias("repeated_row"),
     )
-    checks = ["null_rating", "out_of_range", "unknown_user", "unknown_movie"]
-    stacked = flags.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("check"), F.coalesce(F.col(c), F.lit(0)).alias("cnt")) for c in checks])
-        ).alias("_c")
+    checks = ["null_rating", "out_of_range", "unknown_user", "unknown_movie", "repeated_row"]
+    return flags.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).alias("cnt")) for c in checks])).alias("_c")
     ).select("_c.check", "_c.cnt")
-    return stacked.unionByName(repeats.select(F.lit("repeated_row").alias("check"), F.col("repeated_row").alias("cnt")))
 
 
 def genre_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
