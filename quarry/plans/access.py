@@ -24,7 +24,7 @@ from quarry.operators.aggregate import count_by
 from quarry.operators.graph import pagerank
 from quarry.operators.ranges import normalize_ranges, range_lookup, range_overlaps, valid_ranges
 from quarry.operators.ranking import top_k, top_k_per_group
-from quarry.session import new_run_dir
+from quarry.session import checkpoint_root, new_run_dir
 from quarry.sinks.files import write_table
 from quarry.sinks.jdbc import append_by_position
 from quarry.sinks.keyed import merge_keyed, read_keyed
@@ -372,20 +372,27 @@ def ip_range_overlaps(spark: SparkSession, root: str) -> DataFrame:
     return range_overlaps(read_table(spark, root, "ip_ranges"))
 
 
-def referer_edges(log: DataFrame) -> DataFrame:
-    """Weighted links (``src`` referer host, ``dst`` host, ``w`` requests)."""
+def host_links(log: DataFrame) -> DataFrame:
+    """Requests per (``src`` referer host, ``dst`` host); ``src`` is null for
+    requests without an http(s) referer, so every host appears."""
     ref_host = F.lower(F.regexp_extract(F.col("referer"), r"^https?://([^/:?#]*)", 1))
-    linked = log.where(F.col("referer").rlike(r"^https?://"))
-    return count_by(linked.select(ref_host.alias("src"), F.lower("host").alias("dst")), ["src", "dst"]).select(
-        "src", "dst", F.col("cnt").cast("double").alias("w")
+    linked = F.coalesce(F.col("referer").rlike(r"^https?://"), F.lit(False))
+    return count_by(
+        log.select(F.when(linked, ref_host).alias("src"), F.lower("host").alias("dst")), ["src", "dst"]
     )
 
 
 def host_link_rank(spark: SparkSession, root: str) -> DataFrame:
-    """PageRank of hosts over referer-to-host links, one row per host."""
+    """PageRank of hosts over referer-to-host links, one row per host.
+
+    The log is read and de-duplicated once, reduced to per-link counts and
+    checkpointed; edges and the node list both come from that small table.
+    """
     log = unique_requests(read_table(spark, root, "access_log").select("req_id", "host", "referer"))
-    edges = referer_edges(log)
-    nodes = log.select(F.lower("host").alias("node")).unionByName(edges.select(F.col("src").alias("node")))
+    checkpoint_root(spark)
+    links = host_links(log).checkpoint(eager=True)
+    edges = links.where(F.col("src").isNotNull()).select("src", "dst", F.col("cnt").cast("double").alias("w"))
+    nodes = links.select(F.col("dst").alias("node")).unionByName(edges.select(F.col("src").alias("node")))
     return pagerank(edges, nodes).select(F.col("node").alias("host"), "rank")
 
 
