@@ -2,7 +2,6 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from quarry.operators.ranges import normalize_ranges, range_lookup, range_overlaps
 
