@@ -1,6 +1,8 @@
 from datetime import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -129,3 +131,18 @@ def test_loads_route_rejected_rows_to_quarantine(spark, data_dir, tmp_path):
     assert requests.select("req_id").distinct().count() == requests.count()
     assert bad.where("ip IS NULL").count() == log.where("ip IS NULL").count()
     assert requests.join(bad, "req_id", "left_semi").count() == 0
+
+
+_TEXT = st.text(alphabet="abcXYZ 日本é,'\"-", min_size=1, max_size=6)
+
+
+@settings(max_examples=20, deadline=None)
+@given(
+    st.sampled_from(["::", "|", ","]),
+    st.lists(st.tuples(st.integers(-(10**12), 10**12), _TEXT, st.integers(-5, 5000)), min_size=1, max_size=15),
+)
+def test_delimited_round_trip(spark, sep, records):
+    records = [(a, b.replace(sep[0], "_"), c) for a, b, c in records]
+    lines = spark.createDataFrame([(sep.join([str(a), b, str(c), "ignored"]),) for a, b, c in records], "value string")
+    parsed = parse_delimited(lines, sep, [(0, "a", "bigint"), (1, "b", "string"), (2, "c", "int")])
+    assert [tuple(r) for r in parsed.collect()] == records
