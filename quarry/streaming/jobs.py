@@ -17,6 +17,8 @@ it has caught up and return the published table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,8 +39,10 @@ DEFAULT_TRIGGER = {"availableNow": True}
 def _start(
     df: DataFrame, checkpoint: str, mode: str, handler, trigger: dict | None, name: str
 ) -> StreamingQuery:
+    # A short suffix keeps names readable in monitoring while letting the
+    # same job run twice in one session (for example on two landing folders).
     return (
-        df.writeStream.queryName(name)
+        df.writeStream.queryName(f"{name}-{uuid.uuid4().hex[:8]}")
         .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .foreachBatch(handler)
