@@ -268,16 +268,28 @@ def province_distinct_ips(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def daily_address_sketches(log: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Per (UTC day, province): distinct requests and a HyperLogLog sketch of
+    the distinct address numbers.  Sketches merge, so a dashboard can keep
+    this table and estimate distinct addresses over any range of days with
+    ``hll_union_agg`` instead of rescanning the log."""
+    requests = unique_requests(usable_requests(log).select("req_id", "log_time", "ip_num"))
+    labelled = label_provinces(requests.withColumn("day", utc_day(F.col("log_time"))), ranges)
+    return labelled.groupBy("day", "province").agg(
+        F.count(F.lit(1)).alias("cnt"), F.hll_sketch_agg("ip_num", HLL_LG_K).alias("ip_sketch")
+    )
+
+
 def approx_distinct_ips_per_province(spark: SparkSession, root: str) -> DataFrame:
     """Distinct requests per province, exact, and an HLL estimate of its
-    distinct addresses.  Sketches combine per task, so no set of addresses is
-    ever shuffled; the sketch column could be kept to merge across days."""
+    distinct addresses, merged from the daily sketches.  Sketches combine per
+    task, so no set of addresses is ever shuffled; a request has one time and
+    so one day, which keeps the summed request counts exact."""
     log, ranges = read_table(spark, root, "access_log"), read_table(spark, root, "ip_ranges")
-    requests = unique_requests(usable_requests(log).select("req_id", "ip_num"))
-    labelled = label_provinces(requests, ranges)
-    return labelled.groupBy("province").agg(
-        F.count(F.lit(1)).alias("cnt"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("ip_num", HLL_LG_K)).alias("ips"),
+    daily = daily_address_sketches(log, ranges)
+    return daily.groupBy("province").agg(
+        F.sum("cnt").cast("bigint").alias("cnt"),
+        F.hll_sketch_estimate(F.hll_union_agg("ip_sketch")).alias("ips"),
     )
 
 

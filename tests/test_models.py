@@ -140,3 +140,22 @@ def test_biased_model_beats_global_mean_on_held_out_ratings(spark, data_dir):
         F.sqrt(F.avg((F.lit(mean) - F.col("rating")) ** 2)),
     ).first()
     assert rmse < base
+
+
+def test_daily_sketches_merge_over_any_days(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    log, ranges = read_table(spark, root, "access_log"), read_table(spark, root, "ip_ranges")
+    daily = access.daily_address_sketches(log, ranges).where(F.col("day") <= F.to_date(F.lit("2026-02-07")))
+    week = {
+        r.province: r.ips
+        for r in daily.groupBy("province").agg(F.hll_sketch_estimate(F.hll_union_agg("ip_sketch")).alias("ips")).collect()
+    }
+    requests = access.unique_requests(access.usable_requests(log).select("req_id", "log_time", "ip_num"))
+    first_week = requests.where(access.utc_day(F.col("log_time")) <= F.to_date(F.lit("2026-02-07")))
+    exact = {
+        r.province: r.ips
+        for r in access.label_provinces(first_week, ranges).groupBy("province").agg(F.countDistinct("ip_num").alias("ips")).collect()
+    }
+    assert week.keys() == exact.keys()
+    for p, n in exact.items():
+        assert abs(week[p] - n) <= (0.05 * n if n >= 1000 else 50)
