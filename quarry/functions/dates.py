@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ISO_DAY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-_SLASH_DAY = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$"
+_ISO_DAY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+_SLASH_DAY = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})\z"
 
 
 def utc_day(ts: Column) -> Column:

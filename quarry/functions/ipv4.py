@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DOTTED = r"^[0-9]+(\.[0-9]+)*$"
-_STRICT = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
+_DOTTED = r"^[0-9]+(\.[0-9]+)*\z"
+_STRICT = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
 
 
 def is_dotted(ip: Column) -> Column:

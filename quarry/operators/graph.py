@@ -68,5 +68,5 @@ def pagerank(
         ranks = updated.drop("_old")
         dangling_mass = stats["dangling"] or 0.0
         if stats["delta"] < tolerance:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {stats['delta']} after {max_iterations} iterations")

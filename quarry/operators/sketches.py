@@ -1,73 +1,31 @@
-"""Frequent items with bounded memory: mergeable Misra-Gries summaries.
-
-Each task keeps at most ``counters`` (item, count) pairs.  An Arrow batch is
-counted exactly, added to the task's summary, and if the summary grows past
-``counters`` entries the ``(counters + 1)``-th largest count is subtracted
-from all of them and non-positive entries are dropped.  Estimates never exceed
-the true count and fall short of it by at most ``rows / (counters + 1)``.
-Summaries of all tasks are then summed per item with an ordinary aggregate,
-and the error bounds add up to ``total_rows / (counters + 1)``.
-"""
+"""Frequent items with bounded memory."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root
-
-_SUMMARY_SCHEMA = "item string, cnt bigint, is_total boolean"
-
-
-def _summarize(column: str, counters: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            values = batch[column]
-            total += len(values)
-            summary = summary.add(values.value_counts(dropna=True), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        yield pd.DataFrame(
-            {
-                "item": list(summary.index) + [None],
-                "cnt": list(summary.to_numpy(dtype="int64")) + [total],
-                "is_total": [False] * len(summary) + [True],
-            }
-        )
-
-    return run
-
 
 def heavy_hitters(items: DataFrame, column: str, support: float, error: float) -> DataFrame:
     """Items of ``column`` whose count may exceed ``support`` of all rows.
 
-    Returns ``item`` and ``est`` for every item with ``est >= (support -
-    error) * N``: all items above ``support * N`` are present, none below
-    ``(support - error) * N`` is, and every ``est`` is within ``error * N`` of
-    the true count (``N`` is the number of rows).
+    Returns ``item`` and ``est``: all items above ``support * N`` are present, none
+    below ``(support - error) * N`` is, and every ``est`` is within ``error * N`` of
+    the true count (``N`` is the number of rows with a value).  Every task keeps a
+    frequent-items sketch of a fixed size, and the sketches are merged.
     """
     if not 0 < error < support:
         raise ValueError("need 0 < error < support")
-    counters = math.ceil(1 / error)
-    checkpoint_root(items.sparkSession)
-    summaries = (
-        items.select(F.col(column).cast("string").alias(column))
-        .mapInPandas(_summarize(column, counters), _SUMMARY_SCHEMA)
-        .checkpoint(eager=True)
-    )
-    total = summaries.where("is_total").agg(F.sum("cnt")).first()[0] or 0
-    threshold = (support - error) * total
+    most = ceil(1 / (support - error))
+    # A sketch errs by under 4/size of all rows; this one by under a tenth of error.
+    tracked = min(1_000_000, max(most, ceil(40 / error)))
+    sketch = F.expr(f"approx_top_k(`{column}`, {most}, {tracked})")
+    found = items.where(F.col(column).isNotNull()).agg(F.count(F.lit(1)).alias("n"), sketch.alias("top"))
     return (
-        summaries.where(~F.col("is_total"))
-        .groupBy("item")
-        .agg(F.sum("cnt").alias("est"))
-        .where(F.col("est") >= F.lit(threshold))
+        found.select("n", F.explode("top").alias("one"))
+        .select("one.item", F.col("one.count").alias("est"), "n")
+        .where(F.col("est") >= F.col("n") * (support - error / 2))
+        .select("item", "est")
     )

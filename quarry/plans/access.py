@@ -24,7 +24,7 @@ from quarry.operators.aggregate import count_by
 from quarry.operators.graph import pagerank
 from quarry.operators.ranges import normalize_ranges, range_lookup, range_overlaps, valid_ranges
 from quarry.operators.ranking import top_k, top_k_per_group
-from quarry.session import checkpoint_root, new_run_dir
+from quarry.session import checkpoint_root, lasting_dir, new_run_dir
 from quarry.sinks.files import write_table
 from quarry.sinks.jdbc import append_by_position
 from quarry.sinks.keyed import merge_keyed, read_keyed
@@ -309,7 +309,7 @@ def province_daily_counts_upsert(spark: SparkSession, root: str) -> DataFrame:
     (day, province) and partitioned by day, replacing stored counts.  A
     rerun over the same log leaves the same table."""
     log, ranges = read_table(spark, root, "access_log"), read_table(spark, root, "ip_ranges")
-    return upsert_daily_counts(log, ranges, new_run_dir(spark, "province_daily_counts_upsert"))
+    return upsert_daily_counts(log, ranges, lasting_dir(spark, "province_daily_counts_upsert"))
 
 
 def daily_province_counts(log: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -321,11 +321,10 @@ def daily_province_counts(log: DataFrame, ranges: DataFrame) -> DataFrame:
 
 
 def upsert_daily_counts(log: DataFrame, ranges: DataFrame, table: str) -> DataFrame:
-    """Merge the daily counts into the table at ``table`` (partitioned by
-    day) and return the table's content."""
+    """Merge the daily counts into the table at ``table`` and return the table's content."""
     counts = daily_province_counts(log, ranges)
-    merge_keyed(counts.select("province", "cnt", "day"), table, ["day", "province"], partition_by="day")
-    return read_keyed(log.sparkSession, table, _DAILY_SCHEMA, partition_by="day").select("day", "province", "cnt")
+    merge_keyed(counts.select("province", "cnt", "day"), table, ["day", "province"])
+    return read_keyed(log.sparkSession, table, _DAILY_SCHEMA).select("day", "province", "cnt")
 
 
 def unmatched_ips(spark: SparkSession, root: str) -> DataFrame:
@@ -435,6 +434,7 @@ def load_access_log(log: DataFrame, table: str, quarantine: str) -> DataFrame:
     folder per UTC day, and rejected rows with a reason to ``quarantine``.
     Returns the stored requests."""
     good, bad = load_requests(log)
-    write_table(good.withColumn("day", utc_day(F.col("log_time"))), table, partition_by=["day"])
+    # Each day's rows come together in files of even size, several for a large day.
+    write_table(good.withColumn("day", utc_day(F.col("log_time"))).hint("rebalance", "day"), table, partition_by=["day"])
     write_table(bad, quarantine)
-    return log.sparkSession.read.parquet(table).drop("day")
+    return log.sparkSession.read.schema(good.schema).parquet(table)

@@ -186,12 +186,12 @@ def teacher_top_nested(spark: SparkSession, root: str) -> DataFrame:
 def teacher_counts_partitioned(spark: SparkSession, root: str) -> DataFrame:
     """Per-page counts stored with one subfolder per subject.
 
-    The counts are repartitioned on the subject first, so each subject's
-    folder is written by one task as one file.  Returns the stored counts.
+    The counts are rebalanced on the subject first: a small subject is one file,
+    a large one is split over several tasks and files.  Returns the stored counts.
     """
     counts = page_counts(read_table(spark, root, "course_visits"))
     out = new_run_dir(spark, "teacher_counts_partitioned")
-    write_table(counts.repartition("subject"), out, partition_by=["subject"])
+    write_table(counts.hint("rebalance", "subject"), out, partition_by=["subject"])
     stored = read_written(spark, out, _COUNT_SCHEMA)
     # An empty subject is stored under Hive's default partition name and
     # reads back as null.

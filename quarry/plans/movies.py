@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.operators.aggregate import count_by, sum_count_mean
 from quarry.operators.latest import latest_per_key
 from quarry.operators.ranking import top_k, top_k_per_group
-from quarry.session import new_run_dir
+from quarry.session import lasting_dir, new_run_dir
 from quarry.sinks.files import write_table
 from quarry.sinks.keyed import merge_keyed, read_keyed
 from quarry.sources.tables import SCHEMAS, read_table
@@ -305,7 +305,7 @@ def genre_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("cnt"), F.sum("rating").cast("bigint").alias("total")
     )
     return per_film.join(movies.select("movie_id", "genres"), "movie_id").select(
-        F.explode(genre_list(F.col("genres"))).alias("genre"), "movie_id", "cnt", "total"
+        F.explode(F.array_distinct(genre_list(F.col("genres")))).alias("genre"), "movie_id", "cnt", "total"
     )
 
 
@@ -333,7 +333,7 @@ def genre_rating_quantiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     per_film = count_by(valid(ratings), ["movie_id", "rating"])
     per_genre = (
         per_film.join(movies.select("movie_id", "genres"), "movie_id")
-        .select(F.explode(genre_list(F.col("genres"))).alias("genre"), "rating", "cnt")
+        .select(F.explode(F.array_distinct(genre_list(F.col("genres")))).alias("genre"), "rating", "cnt")
         .groupBy("genre", "rating")
         .agg(F.sum("cnt").alias("cnt"))
     )
@@ -343,8 +343,8 @@ def genre_rating_quantiles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def parse_titles(movies: DataFrame) -> DataFrame:
     """Name, release year and genre list of each catalogued film."""
     title = F.trim(F.col("title"))
-    suffix = r"^(.*?) ?\(([0-9]{4})\)$"
-    has_year = title.rlike(r"\([0-9]{4}\)$")
+    suffix = r"^(.*?) ?\(([0-9]{4})\)\z"
+    has_year = title.rlike(r"\([0-9]{4}\)\z")
     return movies.select(
         "movie_id",
         F.when(has_year, F.regexp_extract(title, suffix, 1)).otherwise(title).alias("name"),
@@ -424,7 +424,7 @@ def ratings_latest(spark: SparkSession, root: str) -> DataFrame:
     """Current ratings, upserted into a table keyed by (user_id, movie_id)
     where a newer ``rated_at`` wins; merging the same ratings again changes
     nothing.  Returns the table."""
-    return upsert_current_ratings(read_table(spark, root, "movie_ratings"), new_run_dir(spark, "ratings_latest"))
+    return upsert_current_ratings(read_table(spark, root, "movie_ratings"), lasting_dir(spark, "ratings_latest"))
 
 
 def upsert_current_ratings(ratings: DataFrame, table: str) -> DataFrame:

@@ -5,7 +5,7 @@ Employee rows repeated under one ``emp_id`` are copies and count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import parse_day
@@ -80,9 +80,8 @@ def rank_in_age(staff: DataFrame) -> DataFrame:
     ranked inside one task.
     """
     complete = complete_staff(staff).select("id", "age", "works")
-    levels = top_k_per_group(
-        complete.select("age", "works").distinct(), ["age"], [F.desc("works")], 1 << 30, dense=True
-    )
+    order = Window.partitionBy("age").orderBy(F.desc("works"))
+    levels = complete.select("age", "works").distinct().withColumn("rnk", F.dense_rank().over(order))
     return complete.join(levels, ["age", "works"]).select("id", "age", "works", "rnk")
 
 

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.quarry.output.dir"
+TABLES_DIR_CONF = "spark.quarry.tables.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "quarry", **conf: str) -> SparkSession:
@@ -66,3 +67,10 @@ def output_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``; nothing else writes there."""
     return f"{output_root(spark)}/quarry/{job}/run-{uuid.uuid4().hex}"
+
+
+def lasting_dir(spark: SparkSession, job: str) -> str:
+    """Folder of a job that continues its earlier runs: ``job`` under
+    ``spark.quarry.tables.dir``, or a fresh folder when that is unset."""
+    configured = spark.conf.get(TABLES_DIR_CONF, None)
+    return f"{configured.rstrip('/')}/{job}" if configured else new_run_dir(spark, job)

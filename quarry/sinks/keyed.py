@@ -1,89 +1,84 @@
-"""Keyed upserts into a partitioned Parquet table.
+"""Keyed tables that take upserts without touching what is already stored.
 
-A merge rewrites only the partitions its updates touch.  For each touched
-partition the new content is the stored rows whose key is not updated plus the
-winning version of every updated key, written with dynamic partition
-overwrite.  Running the same merge twice leaves the same table, which makes
-reruns and micro-batch replays safe.  The merged rows are checkpointed before
-the overwrite so the job never reads the files it is replacing.
+A merge writes its rows to a folder of its own and then adds one row to the
+table's list of commits; a reader joins the committed folders and keeps the
+winning row of every key.  A job that stops midway leaves an uncommitted folder
+that nobody reads, and merging the same rows again changes nothing.  After
+``COMPACT_AFTER`` merges the current content is written as a snapshot, from which
+readers start.  Nothing is ever deleted; folders older than the last snapshot can
+be removed once no reader uses them.
 
-Tables are partitioned either by a column the caller names (for example a
-day that is part of the key) or by a hash bucket of the key.
+The commits also hold the key columns, so a reader needs only the path.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.session import checkpoint_root
+COMPACT_AFTER = 20
+_SEQ = "_seq"
+_COMMITS = "seq long, folder string, snapshot boolean, keys array<string>, newer array<string>"
 
-BUCKET = "_bucket"
 
-
-def _bucketed(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-
-
-def read_keyed(
-    spark: SparkSession, path: str, schema: T.StructType, partition_by: str | None = None
-) -> DataFrame | None:
-    """Current content of a keyed table, or None when nothing was written."""
-    part_field = (
-        T.StructField(BUCKET, T.IntegerType()) if partition_by is None else None
-    )
-    full = T.StructType(list(schema.fields) + ([part_field] if part_field else []))
+def _commits(spark: SparkSession, path: str) -> list[Row]:
+    """The last snapshot and the merges after it; a few rows."""
     try:
         # Resolving the relation checks that the folder exists.
-        df = spark.read.schema(full).parquet(path)
+        found = spark.read.schema(_COMMITS).parquet(f"{path}/commits").collect()
     except AnalysisException:
+        return []
+    snapshots = [c for c in found if c["snapshot"]]
+    if not snapshots:
+        return found
+    last = max(snapshots, key=lambda c: c["seq"])
+    return [last, *(c for c in found if not c["snapshot"] and c["seq"] > last["seq"])]
+
+
+def _commit(rows: DataFrame, path: str, seq: int, snapshot: bool, keys: Sequence[str], newer: Sequence[str]) -> None:
+    folder = f"{path}/rows/{uuid.uuid4().hex}"
+    rows.withColumn(_SEQ, F.lit(seq).cast("long")).write.parquet(folder)
+    entry = rows.sparkSession.createDataFrame([(seq, folder, snapshot, list(keys), list(newer))], _COMMITS)
+    entry.coalesce(1).write.mode("append").parquet(f"{path}/commits")
+
+
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """Current content of a keyed table, or None when nothing was committed."""
+    live = _commits(spark, path)
+    if not live:
         return None
-    return df.drop(BUCKET) if partition_by is None else df
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(_SEQ, T.LongType())]))
+    rows = rows.parquet(*(c["folder"] for c in live))
+    if len(live) == 1:
+        return rows.drop(_SEQ)
+    keys, newer = live[-1]["keys"], live[-1]["newer"]
+    values = [c for c in schema.names if c not in keys]
+    winner = F.max_by(F.struct(*values), F.struct(*newer, _SEQ)).alias("_win")
+    return rows.groupBy(*keys).agg(winner).select(
+        *(F.col(c) if c in keys else F.col(f"_win.{c}").alias(c) for c in schema.names)
+    )
 
 
 def merge_keyed(
-    updates: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    newer: Sequence[str] = (),
-    partition_by: str | None = None,
-    buckets: int = 16,
+    updates: DataFrame, path: str, keys: Sequence[str], newer: Sequence[str] = (), seq: int | None = None
 ) -> None:
     """Upsert ``updates`` into the table at ``path``.
 
-    Every key of ``updates`` should appear once.  With ``newer`` empty an
-    update always replaces the stored row; otherwise the row with the greater
-    ``newer`` values wins and an update wins ties.  ``partition_by`` names a
-    key column to partition on; without it rows are spread over ``buckets``
-    hash buckets of the key.
+    Every key of ``updates`` should appear once.  With ``newer`` empty an update
+    replaces the stored row; otherwise the row with the greater ``newer`` values
+    wins and an update wins ties.  ``seq`` orders merges and defaults to the next
+    number; a stream passes its batch number, so a repeated batch keeps its place.
     """
     spark = updates.sparkSession
-    checkpoint_root(spark)
-    part = partition_by or BUCKET
-    if partition_by is None:
-        updates = _bucketed(updates, keys, buckets)
-    columns = updates.columns
-    stored = read_keyed(spark, path, T.StructType([f for f in updates.schema.fields if f.name != BUCKET]), partition_by)
-    if stored is None:
-        merged = updates
-    else:
-        if partition_by is None:
-            stored = _bucketed(stored, keys, buckets)
-        touched = updates.select(part).distinct()
-        current = stored.join(touched, part, "left_semi").select(*columns)
-        both = current.withColumn("_src", F.lit(0)).unionByName(updates.withColumn("_src", F.lit(1)))
-        values = [c for c in columns if c not in keys]
-        order = F.struct(*[F.col(c) for c in newer], F.col("_src"))
-        merged = (
-            both.groupBy(*keys)
-            .agg(F.max_by(F.struct(*values), order).alias("_win"))
-            .select(*keys, *[F.col(f"_win.{c}").alias(c) for c in values])
-            .select(*columns)
-        )
-    merged.checkpoint(eager=True).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy(part).parquet(path)
+    live = _commits(spark, path)
+    last = max((c["seq"] for c in live), default=-1)
+    seq = last + 1 if seq is None else seq
+    _commit(updates, path, seq, False, keys, newer)
+    if len(live) >= COMPACT_AFTER:
+        current = read_keyed(spark, path, updates.schema)
+        _commit(current, path, max(seq, last), True, keys, newer)

@@ -27,7 +27,7 @@ def _field_ok(raw: Column, type_name: str) -> Column:
     if type_name == "string":
         return raw.isNotNull()
     # Integers must be written as plain decimal digits with an optional sign.
-    return raw.rlike(r"^[+-]?[0-9]+$") & raw.try_cast(type_name).isNotNull()
+    return raw.rlike(r"^[+-]?[0-9]+\z") & raw.try_cast(type_name).isNotNull()
 
 
 def parse_delimited(

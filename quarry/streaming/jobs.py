@@ -29,7 +29,7 @@ from quarry.operators.ranking import top_k_per_group
 from quarry.plans.access import label_provinces, load_requests, usable_requests
 from quarry.plans.courses import split_visits
 from quarry.plans.movies import rated, valid
-from quarry.session import new_run_dir
+from quarry.session import lasting_dir
 from quarry.sinks.keyed import merge_keyed, read_keyed
 from quarry.sources.tables import SCHEMAS, read_table, read_table_stream
 
@@ -51,9 +51,9 @@ def _start(
     )
 
 
-def _merge_into(table: str, keys: list[str], newer: list[str] | None = None, buckets: int = 16):
+def _merge_into(table: str, keys: list[str], newer: list[str] | None = None):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(batch, table, keys, newer=newer or (), buckets=buckets)
+        merge_keyed(batch, table, keys, newer=newer or (), seq=batch_id)
 
     return handle
 
@@ -108,13 +108,15 @@ def start_teacher_top_per_subject(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_keyed(batch, counts_table, ["subject", "teacher"])
+        batch = batch.persist()
+        merge_keyed(batch, counts_table, ["subject", "teacher"], seq=batch_id)
         stored = read_keyed(batch.sparkSession, counts_table, schema)
         touched = batch.select("subject").distinct()
         ranked = top_k_per_group(
             stored.join(touched, "subject", "left_semi"), ["subject"], [F.desc("cnt"), F.asc("teacher")], k
         )
-        merge_keyed(ranked.select("subject", "teacher", "cnt", "rnk"), ranking_table, ["subject", "rnk"])
+        merge_keyed(ranked.select("subject", "teacher", "cnt", "rnk"), ranking_table, ["subject", "rnk"], seq=batch_id)
+        batch.unpersist()
 
     return _start(counts, checkpoint, "update", handle, trigger, "stream_teacher_top_per_subject")
 
@@ -173,23 +175,17 @@ def start_ip_province_counts(
 
 def start_access_log_load(
     spark: SparkSession, landing: str, table: str, quarantine: str, checkpoint: str, trigger: dict | None = None,
-    file_glob: str | None = None, max_files_per_trigger: int | None = None, dedup_horizon: str | None = None,
+    file_glob: str | None = None, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Continuous load: a ``req_id`` seen before is dropped however late it
     comes (its id stays in the query state); valid requests are appended to
     ``table`` and rejected rows, with a reason, to ``quarantine``.
 
-    Keeping every id forever is what "however late" needs, and the state
-    grows with the log.  Passing ``dedup_horizon`` (for example ``"3 days"``)
-    bounds it instead: ids are forgotten once the watermark on ``log_time``
-    has moved that far past them, so only repeats within the horizon are
-    caught.
+    Keeping every id forever is what "however late" needs, so the state grows
+    with the log.
     """
     log = read_table_stream(spark, landing, "access_log", file_glob, max_files_per_trigger)
-    if dedup_horizon:
-        first_seen = log.withWatermark("log_time", dedup_horizon).dropDuplicatesWithinWatermark(["req_id"])
-    else:
-        first_seen = log.dropDuplicates(["req_id"])
+    first_seen = log.dropDuplicates(["req_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -228,12 +224,15 @@ def _run(query: StreamingQuery) -> None:
 
 
 def _places(spark: SparkSession, job: str) -> tuple[str, str]:
-    run = new_run_dir(spark, job)
+    run = lasting_dir(spark, job)
     return f"{run}/table", f"{run}/checkpoint"
 
 
 def _landing(root: str, name: str) -> tuple[str, str]:
-    return root, f"{name}.parquet"
+    """Path and file pattern of a table that is one file or a folder of them.  A
+    stream lists a pattern's matches, files and folders alike, where it takes a
+    plain path for a folder."""
+    return f"{root.rstrip('/')}/{name}.parque[t]", "*.parquet"
 
 
 def _keyed_table(spark: SparkSession, table: str, fields: list[tuple[str, T.DataType]]) -> DataFrame:
@@ -307,7 +306,7 @@ def stream_ip_province_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_access_log_load(spark: SparkSession, root: str) -> DataFrame:
     """Continuously loaded valid requests, once per ``req_id``."""
-    run = new_run_dir(spark, "stream_access_log_load")
+    run = lasting_dir(spark, "stream_access_log_load")
     landing, glob = _landing(root, "access_log")
     _run(start_access_log_load(spark, landing, f"{run}/requests", f"{run}/quarantine", f"{run}/checkpoint", file_glob=glob))
     fields = SCHEMAS["access_log"].fields

@@ -81,16 +81,28 @@ def test_merge_keyed_newer_wins_and_reruns_are_idempotent(spark, tmp_path):
     assert got == [(1, 10, 3, t2), (2, 10, 4, t1), (3, 30, 1, t3)]
 
 
-def test_merge_keyed_replaces_by_key_in_day_partitions(spark, tmp_path):
-    table = str(tmp_path / "daily")
-    d = F.to_date(F.lit("2026-02-01"))
-    first = spark.createDataFrame([("a", 1), ("b", 2)], "province string, cnt long").withColumn("day", d)
-    merge_keyed(first, table, ["day", "province"], partition_by="day")
-    second = spark.createDataFrame([("a", 7)], "province string, cnt long").withColumn("day", d)
-    merge_keyed(second, table, ["day", "province"], partition_by="day")
-    merge_keyed(second, table, ["day", "province"], partition_by="day")
-    stored = spark.read.parquet(table)
-    assert sorted((r.province, r.cnt) for r in stored.collect()) == [("a", 7), ("b", 2)]
+def test_stopped_and_repeated_merges_lose_and_double_nothing(spark, tmp_path, monkeypatch):
+    from quarry.sinks import keyed
+
+    table = str(tmp_path / "t")
+    schema = spark.createDataFrame([], "k long, v long").schema
+    merges = [[(i, step) for i in range(step, step + 5)] for step in range(12)]
+    monkeypatch.setattr(keyed, "COMPACT_AFTER", 4)
+    want = {}
+    for step, rows in enumerate(merges):
+        updates = spark.createDataFrame(rows, schema)
+        if step % 3 == 1:
+            # Stopped after writing its rows, before they were committed.
+            with monkeypatch.context() as patch:
+                patch.setattr(type(spark), "createDataFrame", lambda *a: 1 / 0)
+                with pytest.raises(ZeroDivisionError):
+                    merge_keyed(updates, table, ["k"], seq=step)
+            assert {r.k: r.v for r in read_keyed(spark, table, schema).collect()} == want
+        for _ in range(1 + step % 2):
+            merge_keyed(updates, table, ["k"], seq=step)
+        want |= dict(rows)
+        stored = read_keyed(spark, table, schema).collect()
+        assert len(stored) == len(want) and {r.k: r.v for r in stored} == want
 
 
 def test_upsert_jobs_rerun_leave_the_same_table(spark, data_dir, tmp_path):

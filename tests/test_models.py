@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import pagerank
+from quarry.operators.sketches import heavy_hitters
 from quarry.plans import access, recommend, words
 from quarry.plans.movies import current_ratings
 from quarry.sources.tables import read_table
@@ -54,30 +55,33 @@ def test_factorization_beats_global_mean(spark, data_dir):
     assert stats["n"] == current.count()
 
 
-def test_recommendations_are_exact_top_unrated(spark, data_dir):
-    root = f"{data_dir}/sf0.001"
+def test_recommendations_find_as_many_held_out_films_as_popularity(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
     movies = read_table(spark, root, "movies").select("movie_id")
     current = current_ratings(read_table(spark, root, "movie_ratings")).join(movies, "movie_id", "left_semi")
-    model = recommend.fit_ratings_model(current.select("user_id", "movie_id", "rating"))
-    users = current.select("user_id").distinct()
-    got = recommend.recommend_unrated(model, users, current.select("user_id", "movie_id")).collect()
-    uf = {r.id: np.array(r.features) for r in model.userFactors.collect()}
-    itf = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    train, held_out = current.select("user_id", "movie_id", "rating").checkpoint().randomSplit([0.8, 0.2], seed=3)
+    train, held = train.checkpoint(), {(r.user_id, r.movie_id) for r in held_out.collect()}
+    got = recommend.recommend_unrated(recommend.fit_biased_model(train), train, train, train.select("user_id")).collect()
     rated = {}
-    for r in current.collect():
+    for r in train.collect():
         rated.setdefault(r.user_id, set()).add(r.movie_id)
-    by_user = {}
-    for r in got:
-        by_user.setdefault(r.user_id, []).append((r.rnk, r.movie_id, r.score))
-    for user, recs in by_user.items():
-        scores = sorted(
-            ((-float(np.float32(uf[user] @ itf[m])), m) for m in itf if m not in rated[user]), key=lambda x: (x[0], x[1])
-        )
-        want = len(scores[:10])
-        assert len(recs) == want
-        assert not {m for _, m, _ in recs} & rated[user]
-        best = -scores[0][0]
-        assert abs(sorted(recs)[0][2] - best) < 1e-4
+    counts = Counter(m for films in rated.values() for m in films)
+    popular = sorted(counts, key=lambda m: (-counts[m], m))
+    plain = {(u, m) for u, films in rated.items() for m in [m for m in popular if m not in films][:10]}
+    found = {(r.user_id, r.movie_id) for r in got}
+    assert len(found) == len(plain) == len(got)
+    assert not any(m in rated[u] for u, m in found)
+    assert len(found & held) >= len(plain & held) > 0
+
+
+def test_ids_beyond_32_bits_are_recommended_and_predicted(spark):
+    far = 2**40
+    rows = [(far + u, far * 2 + m, 1 + (u * m) % 5) for u in range(30) for m in range(20) if (u + m) % 3]
+    current = spark.createDataFrame(rows, "user_id long, movie_id long, rating int")
+    model = recommend.fit_biased_model(current)
+    assert model.predict(current).where("prediction is not null").count() == len(rows)
+    got = recommend.recommend_unrated(model, current, current, current.select("user_id"), k=3).collect()
+    assert len(got) == 90 and not {(r.user_id, r.movie_id) for r in got} & {r[:2] for r in rows}
 
 
 def test_pagerank_matches_power_iteration(spark):
@@ -117,6 +121,27 @@ def test_heavy_hitters_bounds(spark, data_dir):
         assert abs(est - exact[word]) <= 0.0005 * total
 
 
+def test_heavy_hitters_with_more_tokens_than_the_sketch_holds(spark):
+    common = {f"w{i}": 3_000 - 200 * i for i in range(12)}
+    rows = spark.range(600_000).select(F.concat(F.lit("rare"), F.col("id")).alias("word"))
+    for word, cnt in common.items():
+        rows = rows.unionByName(spark.range(cnt).select(F.lit(word).alias("word")))
+    total = 600_000 + sum(common.values())
+    got = {r["item"]: r.est for r in heavy_hitters(rows, "word", 0.002, 0.001).collect()}
+    assert {w for w, c in common.items() if c > 0.002 * total} <= got.keys()
+    assert all(common.get(w, 1) >= 0.001 * total and abs(e - common[w]) <= 0.001 * total for w, e in got.items())
+
+
+def test_visitors_per_host_within_bounds(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    log = read_table(spark, root, "access_log").where("ip is not null")
+    exact = {r.host: r.n for r in log.groupBy("host").agg(F.countDistinct("ip").alias("n")).collect()}
+    found = access.approx_distinct_visitors_per_host(spark, root)
+    for row in found.collect():
+        estimate, real = row[found.columns[-1]], exact[row["host"]]
+        assert abs(estimate - real) <= max(50, 0.05 * real)
+
+
 def test_distinct_estimates_within_bounds(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     approx = {r.province: (r.cnt, r.ips) for r in access.approx_distinct_ips_per_province(spark, root).collect()}

@@ -54,7 +54,8 @@ def test_teacher_ranking_resumes(spark, data_dir, tmp_path):
     landing.mkdir()
     run_twice(lambda: jobs.start_teacher_top_per_subject(spark, str(landing), table, ck, max_files_per_trigger=1),
               src, str(landing), "course_visits")
-    ranking = spark.read.parquet(f"{table}/ranking").select("subject", "teacher", "cnt", "rnk")
+    schema = "subject string, teacher string, cnt long, rnk int"
+    ranking = jobs.read_keyed(spark, f"{table}/ranking", spark.createDataFrame([], schema).schema)
     want = courses.top_k_per_group(
         courses.page_counts(read_table(spark, src, "course_visits")), ["subject"],
         [courses.F.desc("cnt"), courses.F.asc("teacher")], 2,
@@ -92,14 +93,30 @@ def test_province_counts_stream_counts_every_row(spark, data_dir, tmp_path):
     assert got == key_rows(access.province_counts(read_table(spark, src, "access_log"), ranges))
 
 
-def test_access_log_load_with_bounded_state(spark, data_dir, tmp_path):
+def test_streams_read_tables_of_one_file_and_of_many(spark, data_dir, tmp_path):
     src = f"{data_dir}/sf0.001"
-    landing, out = tmp_path / "in", tmp_path / "out"
-    landing.mkdir()
-    land(src, str(landing), "access_log", 2, [0, 1])
-    jobs._run(jobs.start_access_log_load(
-        spark, str(landing), str(out / "req"), str(out / "bad"), str(out / "ck"), dedup_horizon="30 days"
-    ))
-    got = spark.read.parquet(str(out / "req")).drop("batch_id")
-    good, _ = access.load_requests(read_table(spark, src, "access_log"))
-    assert key_rows(got) == key_rows(good)
+    names = ("text_lines", "course_visits", "movie_ratings", "access_log", "ip_ranges")
+    for name in names:
+        spark.read.parquet(f"{src}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (
+        jobs.stream_word_count,
+        jobs.stream_teacher_counts,
+        jobs.stream_teacher_top_per_subject,
+        jobs.stream_movie_rating_stats,
+        jobs.stream_ratings_latest,
+        jobs.stream_ip_province_counts,
+        jobs.stream_access_log_load,
+        jobs.stream_province_hourly_windows,
+    ):
+        one = key_rows(job(spark, src))
+        assert one and key_rows(job(spark, str(tmp_path))) == one
+
+
+def test_jobs_continue_in_a_fixed_folder(spark, data_dir, tmp_path):
+    src = f"{data_dir}/sf0.001"
+    spark.conf.set("spark.quarry.tables.dir", str(tmp_path))
+    try:
+        for job in (jobs.stream_word_count, jobs.stream_ratings_latest, movies.ratings_latest, access.province_daily_counts_upsert):
+            assert key_rows(job(spark, src)) == key_rows(job(spark, src)) != []
+    finally:
+        spark.conf.unset("spark.quarry.tables.dir")
