@@ -19,28 +19,24 @@ _MASK60 = np.uint64((1 << 60) - 1)
 
 
 def _widths(values: np.ndarray) -> np.ndarray:
-    """Bits each value needs, at least 1; 61 stands for more than 60."""
-    widths = np.ones(len(values), dtype=np.uint8)
-    for bits in range(1, 61):
-        wide = values >> np.uint64(bits) != 0
-        if not wide.any():
-            break
-        widths += wide
-    return widths
+    """Bits each value needs, at least 1.  A value just below a power of two beyond
+    2^53 may count one bit more, which costs space only."""
+    return np.maximum(np.frexp(values.astype(np.float64))[1], 1).astype(np.uint8)
 
 
 def _selectors(widths: np.ndarray) -> np.ndarray:
     """The densest selector usable at each position, were a word to begin there."""
-    best = np.full(len(widths), ESCAPE, dtype=np.uint8)
-    best[widths <= 60] = 13
-    for selector in range(12, -1, -1):
-        count, bits = int(COUNTS[selector]), int(BITS[selector])
+    widest = {1: widths}  # by window length, the largest width in the window
+    for count in sorted({int(c) for c in COUNTS} - {1}):
+        half = widest[(count + 1) // 2]
         if count > len(widths):
             break
-        # Values wider than the selector allows, counted so that windows can be compared.
-        wide = np.r_[0, np.cumsum(widths > bits, dtype=np.int64)]
-        fits = wide[count:] == wide[:-count]
-        best[: len(fits)][fits] = selector
+        widest[count] = np.maximum(half[: len(widths) - count + 1], half[count // 2 :])
+    best = np.full(len(widths), ESCAPE, dtype=np.uint8)
+    for selector in range(ESCAPE - 1, -1, -1):
+        window = widest.get(int(COUNTS[selector]))
+        if window is not None:
+            best[: len(window)][window <= BITS[selector]] = selector
     return best
 
 
