@@ -437,4 +437,4 @@ def load_access_log(log: DataFrame, table: str, quarantine: str) -> DataFrame:
     # Each day's rows come together in files of even size, several for a large day.
     write_table(good.withColumn("day", utc_day(F.col("log_time"))).hint("rebalance", "day"), table, partition_by=["day"])
     write_table(bad, quarantine)
-    return log.sparkSession.read.schema(good.schema).parquet(table)
+    return log.sparkSession.read.schema(good.schema).parquet(table).select(*good.columns)
