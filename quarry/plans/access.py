@@ -206,11 +206,14 @@ def label_provinces(facts: DataFrame, ranges: DataFrame, extra: tuple[str, ...]
 
 
 def requests_per_address(log: DataFrame, distinct_requests: bool) -> DataFrame:
-    """Usable requests reduced to (``ip_num``, ``cnt``)."""
-    usable = usable_requests(log)
-    if distinct_requests:
-        usable = unique_requests(usable.select("req_id", "ip_num"))
-    return count_by(usable, ["ip_num"])
+    """Usable requests reduced to (``ip_num``, ``cnt``), one row per number.
+
+    Requests are counted by address as written first, so each distinct
+    spelling is folded to its number once, not once per request.
+    """
+    requests = unique_requests(log.select("req_id", "ip")) if distinct_requests else log
+    spellings = usable_requests(count_by(requests, ["ip"]))
+    return spellings.groupBy("ip_num").agg(F.sum("cnt").alias("cnt"))
 
 
 def province_counts(log: DataFrame, ranges: DataFrame) -> DataFrame:

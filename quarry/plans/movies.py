@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregate import count_by, sum_count_mean
-from quarry.operators.latest import latest_per_key
 from quarry.operators.ranking import top_k, top_k_per_group
 from quarry.session import lasting_dir, new_run_dir
 from quarry.sinks.files import write_table
@@ -261,12 +260,26 @@ def top_rated_by(ratings: DataFrame, cohort: DataFrame, movies: DataFrame, k: in
 
 def current_ratings(ratings: DataFrame) -> DataFrame:
     """Each user's current rating per film: valid rows only, latest
-    ``rated_at`` wins, then the higher rating."""
-    return latest_per_key(
-        valid(ratings).select("user_id", "movie_id", "rating", "rated_at"),
-        ["user_id", "movie_id"],
-        ["rated_at", "rating"],
-    ).select("user_id", "movie_id", "rating", "rated_at")
+    ``rated_at`` wins, then the higher rating; a null time is the earliest.
+
+    Time and rating share one number, microseconds above the three bits of the
+    rating, whose maximum is a hash aggregate; a maximum of structs would sort.
+    """
+    no_time = F.lit(-(1 << 59))  # before every timestamp, also after the shift
+    moment = F.coalesce(F.unix_micros("rated_at"), no_time)
+    newest = (
+        valid(ratings)
+        .select("user_id", "movie_id", F.shiftleft(moment, 3).bitwiseOR(F.col("rating").cast("long")).alias("newest"))
+        .groupBy("user_id", "movie_id")
+        .agg(F.max("newest").alias("newest"))
+    )
+    moment = F.shiftright("newest", 3)
+    return newest.select(
+        "user_id",
+        "movie_id",
+        F.col("newest").bitwiseAND(F.lit(7)).cast("int").alias("rating"),
+        F.when(moment != no_time, F.timestamp_micros(moment)).alias("rated_at"),
+    )
 
 
 def validation_report(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> DataFrame:

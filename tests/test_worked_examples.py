@@ -151,3 +151,14 @@ def test_staff_positions_in_order(spark):
     assert sorted(rows(staff.rank_in_age(staff_rows))) == [
         ("1", 25, 200, 2), ("10", 25, 200, 2), ("2", 30, 250, 1), ("3", 25, 300, 1), ("4", 35, 350, 1), ("9", 25, 200, 2),
     ]
+
+
+def test_current_rating_is_the_latest_then_the_highest(spark):
+    old, new, ancient = datetime(2020, 1, 1), datetime(2020, 1, 1, 0, 0, 0, 1), datetime(1965, 5, 5)
+    table = spark.createDataFrame(
+        [(1, 1, 5, old), (1, 1, 2, new), (1, 1, 3, new), (1, 1, 9, datetime(2021, 1, 1)), (1, 2, 4, None),
+         (1, 2, 1, ancient), (2, 2, 4, None), (2, 2, 5, None), (3, 1, None, new), (None, 1, 1, old)],
+        "user_id long, movie_id long, rating int, rated_at timestamp",
+    )
+    found = {tuple(r) for r in movies.current_ratings(table).collect()}
+    assert found == {(1, 1, 3, new), (1, 2, 1, ancient), (2, 2, 5, None), (None, 1, 1, old)}
