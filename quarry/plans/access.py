@@ -208,11 +208,13 @@ def label_provinces(facts: DataFrame, ranges: DataFrame, extra: tuple[str, ...]
 def requests_per_address(log: DataFrame, distinct_requests: bool) -> DataFrame:
     """Usable requests reduced to (``ip_num``, ``cnt``), one row per number.
 
-    Requests are counted by address as written first, so each distinct
-    spelling is folded to its number once, not once per request.
+    Where every row counts, rows are counted by address as written first, so
+    each distinct spelling is folded to its number once.  Distinct requests are
+    folded first: their shuffle is large, and cheaper with numbers than text.
     """
-    requests = unique_requests(log.select("req_id", "ip")) if distinct_requests else log
-    spellings = usable_requests(count_by(requests, ["ip"]))
+    if distinct_requests:
+        return count_by(unique_requests(usable_requests(log).select("req_id", "ip_num")), ["ip_num"])
+    spellings = usable_requests(count_by(log, ["ip"]))
     return spellings.groupBy("ip_num").agg(F.sum("cnt").alias("cnt"))
 
 
