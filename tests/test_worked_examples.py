@@ -162,3 +162,43 @@ def test_current_rating_is_the_latest_then_the_highest(spark):
     )
     found = {tuple(r) for r in movies.current_ratings(table).collect()}
     assert found == {(1, 1, 3, new), (1, 2, 1, ancient), (2, 2, 5, None), (None, 1, 1, old)}
+
+
+def test_access_log_reports(spark, tmp_path):
+    later = T0.replace(hour=13)
+    # Requests made up for the test: one repeated, one without an address, one malformed.
+    log = [
+        (1, T0, "1.0.0.1", "a", "/x", 200),
+        (1, T0, "1.0.0.1", "a", "/x", 200),
+        (2, T0.replace(minute=59), "1.0.0.1", "a", "/x", 404),
+        (3, later, "1.0.0.2", "a", "/y", 200),
+        (4, T0, "1.0.9.9", "b", "/x", 200),
+        (5, T0, "9.9.9.9", "b", "/z", 200),
+        (6, T0, None, "a", "/w", 200),
+        (7, T0, "bad", "a", "/w", 200),
+    ]
+    first = 1 << 24
+    ranges = [(1, first, first + 255, "P", "C"), (2, first + 9 * 256, first + 9 * 256 + 255, "Q", None)]
+    root = str(tmp_path)
+    spark.createDataFrame(
+        log, "req_id long, log_time timestamp, ip string, host string, path string, status int"
+    ).write.parquet(f"{root}/access_log.parquet")
+    spark.createDataFrame(
+        ranges, "range_id long, start_ip long, end_ip long, province string, city string"
+    ).write.parquet(f"{root}/ip_ranges.parquet")
+
+    def found(job):
+        return set(rows(job(spark, root)))
+
+    assert rows(access.ip_province_counts(spark, root)) == [("", 1), ("Q", 1), ("P", 4)]
+    assert rows(access.top_client_ips(spark, root)) == [
+        ("1.0.0.1", 2), ("1.0.0.2", 1), ("1.0.9.9", 1), ("9.9.9.9", 1), ("bad", 1)
+    ]
+    assert found(access.hourly_status_counts) == {(T0, 200, 5), (T0, 404, 1), (later, 200, 1)}
+    assert found(access.host_top_paths) == {
+        ("a", 1, "/w", 2), ("a", 2, "/x", 2), ("a", 3, "/y", 1), ("b", 1, "/x", 1), ("b", 2, "/z", 1)
+    }
+    assert found(access.unmatched_ips) == {(9 * 0x01010101, 1)}
+    assert found(access.province_distinct_ips) == {("P", 3, 2), ("Q", 1, 1), ("", 1, 1)}
+    assert found(access.province_city_counts) == {("P", "C", 3), ("Q", None, 1), ("", None, 1)}
+    assert found(access.province_hourly_counts) == {(T0, "P", 3), (later, "P", 1), (T0, "Q", 1), (T0, "", 1)}
