@@ -202,3 +202,29 @@ def test_access_log_reports(spark, tmp_path):
     assert found(access.province_distinct_ips) == {("P", 3, 2), ("Q", 1, 1), ("", 1, 1)}
     assert found(access.province_city_counts) == {("P", "C", 3), ("Q", None, 1), ("", None, 1)}
     assert found(access.province_hourly_counts) == {(T0, "P", 3), (later, "P", 1), (T0, "Q", 1), (T0, "", 1)}
+
+
+def test_film_reports(spark, tmp_path):
+    later = T0.replace(hour=13)
+    # Ratings made up for the test: 9 is out of range, one value is missing, film 3 lists a genre twice.
+    ratings = [(1, 1, 5, T0), (1, 2, 2, later), (2, 1, 4, T0), (2, 3, 3, T0), (2, 2, 9, T0), (3, 1, None, T0)]
+    films = [(1, "One (1990)", "Drama|Comedy"), (2, "Two (1991)", "Drama"), (3, "Three (1992)", "Comedy|Comedy")]
+    root = str(tmp_path)
+    spark.createDataFrame(ratings, "user_id long, movie_id long, rating int, rated_at timestamp").write.parquet(
+        f"{root}/movie_ratings.parquet"
+    )
+    spark.createDataFrame(films, "movie_id long, title string, genres string").write.parquet(f"{root}/movies.parquet")
+    spark.createDataFrame([(1, "F"), (2, "M"), (3, "M")], "user_id long, gender string").write.parquet(
+        f"{root}/movie_users.parquet"
+    )
+
+    def found(job):
+        return set(rows(job(spark, root)))
+
+    assert found(movies.rating_histogram) == {(1, 5, 1), (1, 4, 1), (2, 2, 1), (2, 9, 1), (3, 3, 1)}
+    assert found(movies.movie_avg_by_gender) == {(1, "F", 1, 5.0), (1, "M", 1, 4.0), (2, "F", 1, 2.0), (3, "M", 1, 3.0)}
+    assert found(movies.user_activity) == {(1, 2, 3.5, T0, later), (2, 2, 3.5, T0, T0)}
+    assert found(movies.genre_stats) == {("Drama", 3, 11 / 3), ("Comedy", 3, 4.0)}
+    assert found(movies.genre_top_movies) == {
+        ("Drama", 1, 1, 2), ("Drama", 2, 2, 1), ("Comedy", 1, 1, 2), ("Comedy", 2, 3, 1)
+    }
