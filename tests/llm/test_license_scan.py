@@ -1,3 +1,4 @@
+import math
 import os
 import re
 
@@ -6,7 +7,7 @@ from tests.llm.corpus import ODD, documents, prose
 
 
 def plain(text):
-    """Every phrase place and every line against every notice."""
+    """Every phrase place and every window of words against every notice."""
     lower = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
     words = re.findall(scan.WORD, lower)
     places = [
@@ -16,12 +17,16 @@ def plain(text):
         if words[i : i + len(phrase.split())] == phrase.split()
     ]
     labels, share = {x for _, x in places}, 0.0
-    for line in lower.split("\n"):
-        own = set(re.findall(scan.WORD, line))
-        for notice, label in scan.NOTICES.items():
-            wanted = set(re.findall(scan.WORD, notice.lower()))
-            part = len(own & wanted) / len(wanted)
-            if part >= scan.CONTAINMENT:
+    for notice, label in scan.NOTICES.items():
+        row = re.findall(scan.WORD, notice.lower())
+        names = [" ".join(["", *re.findall(scan.WORD, x.lower()), ""]) for x in re.findall(r"\[(.*?)\]", notice)]
+        if any(name.strip() not in " ".join(words) for name in names):
+            continue
+        width = math.ceil(len(row) / scan.CONTAINMENT - 1e-9)
+        for at in range(len(words)):
+            window = words[at : at + width]
+            part = len(set(window) & set(row)) / len(set(row))
+            if part >= scan.CONTAINMENT and all(name in " ".join(["", *window, ""]) for name in names):
                 labels, share = labels | {label}, max(share, part)
     starts = [i for i, _ in places]
     base = ",".join(sorted({x for _, x in places}))
@@ -52,3 +57,12 @@ def test_scan_of_the_table(spark, data_dir):
     found = {r["doc_id"]: tuple(r)[1:] for r in scan.document_licenses(spark, root).collect()}
     assert found == {i: plain(t) for i, t in texts.items()}
     assert sum(1 for r in found.values() if r[1]) > 5
+
+
+def test_notices_wrap(spark):
+    wanted = {
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted": "bsd",
+        "This file is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": "mpl-2.0",
+    }
+    found = scan.scan_licenses(documents(spark, dict(enumerate(wanted)))).collect()
+    assert {r["doc_id"]: r["labels"] for r in found} == dict(enumerate(wanted.values()))
