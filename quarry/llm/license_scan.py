@@ -30,17 +30,21 @@ PHRASES = {
 # Sentences that stand in licence notices, with the label each one gives.  Words in
 # brackets name the licence or its version and must stand in the text as they are.
 NOTICES = {
-    "Licensed under the Apache License, Version 2.0": "apache-2.0",
-    "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0": "apache-2.0",
-    "This work is licensed under the GNU General Public License, version 3": "gpl-3.0",
-    "you can redistribute it and/or modify it under the terms of the GNU General Public License": "gpl",
-    "Released under the MIT License": "mit",
+    "Licensed under the [Apache License], Version [2.0]": "apache-2.0",
+    "You may obtain a copy of the License at http://www.[apache.org/licenses/LICENSE-2.0]": "apache-2.0",
+    "This work is licensed under the [GNU General Public License], [version 3]": "gpl-3.0",
+    "This work is licensed under the [GNU General Public License], [version 2]": "gpl-2.0",
+    "you can redistribute it and/or modify it under the terms of the [GNU General Public License]": "gpl",
+    "Released under the [MIT License]": "mit",
+    "Released under the [BSD License]": "bsd",
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
     "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd",
-    "subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2.0",
-    "Licensed under CC BY-NC 4.0": "cc-by-nc-4.0",
-    "licensed under a Creative Commons Attribution 4.0 International License": "cc-by-4.0",
-    "This is free and unencumbered software released into the public domain": "unlicense",
+    "subject to the terms of the [Mozilla Public License], v. [2.0]": "mpl-2.0",
+    "Licensed under [CC BY-NC 4.0]": "cc-by-nc-4.0",
+    "Licensed under [CC BY-SA 4.0]": "cc-by-sa-4.0",
+    "Licensed under [CC BY 4.0]": "cc-by-4.0",
+    "licensed under a [Creative Commons Attribution 4.0] International License": "cc-by-4.0",
+    "This is free and [unencumbered software] released into the [public domain]": "unlicense",
 }
 CONTAINMENT = 0.8
 

@@ -59,10 +59,15 @@ def test_scan_of_the_table(spark, data_dir):
     assert sum(1 for r in found.values() if r[1]) > 5
 
 
-def test_notices_wrap(spark):
+def test_notices_wrap_and_name_their_licence(spark):
     wanted = {
         "Redistribution and use in source and binary forms, with or without\nmodification, are permitted": "bsd",
         "This file is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": "mpl-2.0",
+        "Released under the BSD License.": "bsd",
+        "Licensed under CC BY-SA 4.0.": "cc-by,cc-by-sa-4.0",
+        "Licensed under CC BY-NC-SA 4.0.": "cc-by",
+        "This work is licensed under the GNU General Public License, version 2.": "gpl,gpl-2.0",
+        " amber ".join("Released under the MIT".split()) + " amber" * 30 + " License": "",
     }
     found = scan.scan_licenses(documents(spark, dict(enumerate(wanted)))).collect()
     assert {r["doc_id"]: r["labels"] for r in found} == dict(enumerate(wanted.values()))
