@@ -9,11 +9,11 @@ never depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.dates import utc_day
+from quarry.functions.dates import utc_day, utc_hour
 from quarry.functions.urls import course_subject, course_teacher, has_scheme, is_course_url
 from quarry.operators.aggregate import count_by
 from quarry.operators.ranking import (
@@ -67,6 +67,21 @@ SUBJECT_COUNTS_SQL = _PAGE_COUNTS + """
 SELECT subject, count(*) AS cnt, count(DISTINCT teacher) AS teachers FROM pages GROUP BY 1
 """
 
+# Visits per subject and hour without gaps, beside the mean of the 24 hours before.
+SUBJECT_HOURLY_TREND_SQL = """
+WITH parsed AS (
+  SELECT timezone('UTC', date_trunc('hour', timezone('UTC', visited_at))) AS hour,
+         regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\\-]*://(?:[^/?#@]*@)?([^/?#:]*)', 1) AS host
+  FROM course_visits WHERE regexp_matches(url, '^[A-Za-z][A-Za-z0-9+.\\-]*://')),
+counts AS (
+  SELECT split_part(host, '.', 1) AS subject, hour, count(*) AS cnt FROM parsed WHERE contains(host, '.') GROUP BY 1, 2),
+hours AS (
+  SELECT subject, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM counts GROUP BY 1)
+SELECT subject, hour, coalesce(cnt, 0) AS cnt,
+       avg(coalesce(cnt, 0)) OVER (PARTITION BY subject ORDER BY hour ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING) AS mean_before
+FROM hours LEFT JOIN counts USING (subject, hour)
+"""
+
 # Each page's share of its subject's visits.
 TEACHER_SHARE_IN_SUBJECT_SQL = _PAGE_COUNTS + """
 SELECT subject, teacher, cnt, cnt / sum(cnt) OVER (PARTITION BY subject) AS share
@@ -222,3 +237,25 @@ def teacher_daily_top(spark: SparkSession, root: str) -> DataFrame:
     return top_k_per_group(daily, ["day", "subject"], [F.desc("cnt"), F.asc("teacher")], 1).select(
         "day", "subject", "teacher", "cnt"
     )
+
+
+def hourly_trend(visits: DataFrame, hours: int = 24) -> DataFrame:
+    """Visits of each ``subject`` per UTC ``hour`` from its first to its last, with 0
+    for silent hours, beside ``mean_before``, the mean of up to ``hours`` hours before
+    (null in the first).  Visits are counted first; all else works on one row per
+    subject and hour."""
+    per_hour = split_visits(visits).groupBy("subject", utc_hour(F.col("visited_at")).alias("hour"))
+    counts = per_hour.agg(F.count(F.lit(1)).alias("cnt"))
+    series = counts.groupBy("subject").agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
+    every_hour = series.select("subject", F.explode(F.expr("sequence(first, last, interval 1 hour)")).alias("hour"))
+    before = Window.partitionBy("subject").orderBy("hour").rowsBetween(-hours, -1)
+    return (
+        every_hour.join(counts, ["subject", "hour"], "left")
+        .fillna(0, ["cnt"])
+        .withColumn("mean_before", F.avg("cnt").over(before))
+    )
+
+
+def subject_hourly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly visits per subject beside the mean of the day before."""
+    return hourly_trend(read_table(spark, root, "course_visits"))

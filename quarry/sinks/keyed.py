@@ -26,13 +26,15 @@ _SEQ = "_seq"
 _COMMITS = "seq long, folder string, snapshot boolean, keys array<string>, newer array<string>"
 
 
-def _commits(spark: SparkSession, path: str) -> list[Row]:
-    """The last snapshot and the merges after it; a few rows."""
+def _commits(spark: SparkSession, path: str, before: int | None = None) -> list[Row]:
+    """The last snapshot and the merges after it, of those numbered under ``before``;
+    a few rows."""
     try:
         # Resolving the relation checks that the folder exists.
         found = spark.read.schema(_COMMITS).parquet(f"{path}/commits").collect()
     except AnalysisException:
         return []
+    found = [c for c in found if before is None or c["seq"] < before]
     snapshots = [c for c in found if c["snapshot"]]
     if not snapshots:
         return found
@@ -47,9 +49,11 @@ def _commit(rows: DataFrame, path: str, seq: int, snapshot: bool, keys: Sequence
     entry.coalesce(1).write.mode("append").parquet(f"{path}/commits")
 
 
-def read_keyed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """Current content of a keyed table, or None when nothing was committed."""
-    live = _commits(spark, path)
+def read_keyed(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
+    """Current content of a keyed table, or None when nothing was committed.  With
+    ``before`` it is the content that merge number ``before`` found, so that a
+    repeated merge can start from the same rows as the first time."""
+    live = _commits(spark, path, before)
     if not live:
         return None
     rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(_SEQ, T.LongType())]))
