@@ -70,8 +70,13 @@ def visits(log: DataFrame, gap_seconds: int = VISIT_GAP) -> DataFrame:
     requests = unique_requests(log.where("ip IS NOT NULL").select("req_id", "log_time", "ip", "host", "path"))
     request = F.struct("log_time", "req_id", "path")
     slots = (
-        requests.groupBy("ip", time_slot(F.col("log_time"), gap_seconds).alias("slot"), "host")
-        .agg(F.count(F.lit(1)).alias("n"), F.min(request).alias("entry"), F.max(request).alias("exit"))
+        requests.groupBy("ip", time_slot(F.col("log_time"), gap_seconds).alias("slot"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.collect_set("host").alias("hosts"),
+            F.min(request).alias("entry"),
+            F.max(request).alias("exit"),
+        )
         .withColumns({"first_at": F.col("entry.log_time"), "last_at": F.col("exit.log_time")})
     )
     return (
@@ -80,7 +85,7 @@ def visits(log: DataFrame, gap_seconds: int = VISIT_GAP) -> DataFrame:
         .agg(
             F.max("last_at").alias("ended_at"),
             F.sum("n").alias("requests"),
-            F.size(F.collect_set("host")).cast("bigint").alias("hosts"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("hosts")))).cast("bigint").alias("hosts"),
             F.min("entry").getField("path").alias("entry_path"),
             F.max("exit").getField("path").alias("exit_path"),
         )

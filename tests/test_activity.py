@@ -56,7 +56,7 @@ def test_visits(spark, requests):
     assert plain(got) == sorted(want)
     # Requests of one address are dealt by time; only their sums per slot meet in one task.
     plan = re.sub(r"#\d+L?", "", got._jdf.queryExecution().executedPlan().toString())
-    assert re.search(r"hashpartitioning\(ip, \w+, host,", plan)
+    assert re.search(r"hashpartitioning\(ip, \w+, \d+\)", plan)
 
 
 def test_page_flow_balances(spark, requests):
