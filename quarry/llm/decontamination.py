@@ -15,10 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.corpus import read_corpus
+from quarry.llm.corpus import map_frames, read_corpus
 
 GRAM = 8  # characters; eight bytes are one machine word
 MAX_EDIT_SHARE = 0.1
@@ -158,6 +159,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, max_edit_share: float
     """
     kinds = (documents.schema["doc_id"].dataType, benchmark.schema["item_id"].dataType)
     schema = "doc_id {}, item_id {}, edits int, similarity double, ends_at long".format(*(k.simpleString() for k in kinds))
+    names = ["doc_id", "item_id", "edits", "similarity", "ends_at"]
     found = None
     for index in _indexes(benchmark.select("item_id", "text").where("text is not null"), max_edit_share):
 
@@ -168,18 +170,26 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, max_edit_share: float
                     for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True)
                     for number, edits, end in index.search(text)
                 ]
-                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "edits", "similarity", "ends_at"])
+                yield pd.DataFrame(rows, columns=names, dtype=object)
 
-        part = documents.select("doc_id", "text").where("text is not null").mapInPandas(run, schema)
+        part = map_frames(documents.select("doc_id", "text").where("text is not null"), run, schema)
         found = part if found is None else found.unionByName(part)
     return found
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, max_edit_share: float = MAX_EDIT_SHARE) -> DataFrame:
     """``documents`` without those that hold a benchmark passage, all columns
-    unchanged."""
-    leaked = find_leaks(documents, benchmark, max_edit_share).select(F.col("doc_id").alias("_id")).distinct()
-    return documents.join(leaked, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    unchanged.  Each row is dropped where it is searched."""
+    schema = documents.schema
+    for index in _indexes(benchmark.select("item_id", "text").where("text is not null"), max_edit_share):
+
+        def run(batches: Iterator[pa.RecordBatch], index: PassageIndex = index) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                clean = [not (text.is_valid and index.search(text.as_py())) for text in batch.column("text")]
+                yield batch.filter(pa.array(clean, pa.bool_()))
+
+        documents = documents.mapInArrow(run, schema)
+    return documents
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

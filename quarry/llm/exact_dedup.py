@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.corpus import read_corpus, settled, whole_text
+from quarry.operators.size import broadcast_if_small
+
+BROADCAST_ROWS = 500_000  # ids and digests, about 50 MB
 
 # A chunk ends after a space and one of these letters once it has 1,024
 # characters, and at 8,192 characters in any case.
@@ -71,17 +74,25 @@ def exact_groups(documents: DataFrame) -> DataFrame:
 
 
 def without_copies(documents: DataFrame) -> DataFrame:
-    """``documents`` with one row of each text, all columns unchanged."""
-    kept = exact_groups(documents).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")
-    )
-    text_sha = F.sha2(whole_text(), 256)
-    matched = documents.withColumn("_sha256", text_sha).join(
-        kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_sha256") == F.col("_sha")), "left_semi"
-    )
-    # Rows repeated with both id and text are still there; one of them stays.
-    nth = F.row_number().over(Window.partitionBy("doc_id", "_sha256").orderBy("doc_id"))
-    return matched.withColumn("_nth", nth).where("_nth = 1").select(*documents.columns)
+    """``documents`` with one row of each text, all columns unchanged.
+
+    Which rows stay is decided from ids and digests, so texts are only filtered, and
+    moved only where the list of those ids is too long to be sent to every task."""
+    groups = exact_groups(documents).groupBy("doc_id", F.unhex("text_sha256").alias("sha"))
+    kept = settled(groups.agg(F.max("kept").alias("kept"), (F.count(F.lit(1)) > 1).alias("again")).where("kept"))
+    rows = documents.select(F.struct(*documents.columns).alias("row"), "doc_id", F.unhex(F.sha2(whole_text(), 256)).alias("sha"))
+
+    def chosen(ids: DataFrame) -> DataFrame:
+        ids = broadcast_if_small(ids.select(F.col("doc_id").alias("id"), F.col("sha").alias("of_id")), ids.count(), BROADCAST_ROWS)
+        return rows.join(ids, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("sha") == F.col("of_id")), "left_semi")
+
+    once = chosen(kept.where("not again")).select("row.*")
+    # Rows repeated with both id and text: one of them stays.
+    again = kept.where("again")
+    if again.isEmpty():
+        return once
+    nth = F.row_number().over(Window.partitionBy("doc_id", "sha").orderBy("doc_id"))
+    return once.unionByName(chosen(again).withColumn("nth", nth).where("nth = 1").select("row.*"))
 
 
 def duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

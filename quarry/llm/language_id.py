@@ -12,10 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.corpus import read_corpus
+from quarry.llm.corpus import map_frames, read_corpus
 
 PROFILE_SIZE = 300
 LONGEST = 3  # letters of the longest n-gram; 21 bits each fit one 64-bit key
@@ -41,12 +42,21 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys, np.bincount(where, np.concatenate([p[1] for p in parts]), len(keys)).astype(np.int64)
 
 
+def _slices(text: str) -> Iterator[str]:
+    """``text`` in slices that end at a space, so that no word is cut."""
+    at = 0
+    while at < len(text):
+        end = text.find(" ", at + _SLICE_CHARS)
+        yield text[at : end if end > 0 else len(text)]
+        at = end if end > 0 else len(text)
+
+
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Keys and counts of the 1- to 3-grams of ``text`` in lower case, where any
     run of other characters is one space.  Empty when there is no letter."""
     parts = []
-    for at in range(0, len(text), _SLICE_CHARS):
-        raw = text[at : at + _SLICE_CHARS].lower().encode("utf-32-le", "surrogatepass")
+    for part in _slices(text):
+        raw = part.lower().encode("utf-32-le", "surrogatepass")
         codes = np.frombuffer(raw, dtype="<u4").astype(np.int64)
         letter = _letter_table()[codes]
         if not letter.any():
@@ -144,7 +154,7 @@ def identify(documents: DataFrame, profiles: dict[str, np.ndarray], size: int =
             yield found.assign(doc_id=batch["doc_id"])[["doc_id", "lang_pred", "score"]]
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, lang_pred string, score double")
+    return map_frames(documents.select("doc_id", "text"), run, f"doc_id {kind}, lang_pred string, score double")
 
 
 def fold(folds: int):
@@ -170,12 +180,13 @@ def known_languages(documents: DataFrame) -> DataFrame:
     unchanged."""
     profiles = learned_profiles(documents)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = ProfileMatcher(profiles)
         for batch in batches:
-            yield batch[[matcher.match(t)[0] != UNKNOWN for t in batch["text"]]]
+            known = [matcher.match(t.as_py())[0] != UNKNOWN for t in batch.column("text")]
+            yield batch.filter(pa.array(known, pa.bool_()))
 
-    return documents.mapInPandas(run, documents.schema)
+    return documents.mapInArrow(run, documents.schema)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

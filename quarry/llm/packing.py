@@ -4,20 +4,21 @@ Lengths are whole numbers up to the sequence size, so a histogram with one row
 per length describes any corpus.  The plan is made from that histogram alone, by
 linear grouping: long pieces are rounded up within groups of equal cardinality,
 the best mix of configurations of those few sizes is found by column generation,
-the actual lengths are put back, and best fit places what is left.  The plan
-assigns ranks within a length, not pieces; Spark then ranks the pieces and looks
-up their places, so no piece passes through the driver.
+the actual lengths are put back, and best fit places what is left.  Rounding leaves
+gaps, so sequences with more than a little room are broken up again for best fit; how
+much is too much is tried out.  The plan assigns ranks within a length, not pieces;
+Spark then ranks the pieces and looks up their places, so no piece passes through the
+driver.
 """
 
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_right
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,25 +29,34 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 GROUP_COUNTS = (24, 64)  # numbers of rounded sizes tried; the better plan is used
 SMALL_SHARE = 8  # pieces of at most 1/8 of a sequence are left to best fit
+# Most room that a planned sequence may have to stay; -1 leaves all to best fit.
+SPARE_TOKENS = (-1, 0, 2, 8, 32, 128, 512)
 ROWS_PER_RANK_BLOCK = 50_000
 
 
 @dataclass
 class Run:
-    """``count`` alike sequences from number ``first``.  Each slot is a length and
-    the rank of the first sequence's piece; ranks go up by one per sequence."""
+    """``count`` alike sequences of pieces of the same ``lengths``, numbered from
+    ``first``.  Each slot is a length and the rank of the first sequence's piece; ranks
+    go up by one per sequence."""
 
-    first: int
     count: int
     free: int
-    slots: list[tuple[int, int]]
+    lengths: list[int] = field(default_factory=list)
+    first: int = 0
+    slots: list[tuple[int, int]] = field(default_factory=list)
 
     def split(self, count: int) -> Run:
         """Cut off and return the sequences after the first ``count``."""
-        rest = Run(self.first + count, self.count - count, self.free, [(x, r + count) for x, r in self.slots])
+        rest = replace(self, count=self.count - count, lengths=[*self.lengths])
         self.count = count
         return rest
 
+    def add(self, length: int) -> None:
+        """Put a piece of ``length`` into each sequence."""
+        self.lengths.append(length)
+        self.free -= length
+
 
 def _best_pattern(sizes: np.ndarray, worth: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
     """The most valuable set of sizes that fits, by a knapsack over item counts."""
@@ -100,71 +110,78 @@ def _grouped(lengths: dict[int, int], groups: int) -> list[list[tuple[int, int]]
     return [g for g in out if g]
 
 
-def plan_sequences(histogram: dict[int, int], capacity: int, groups: int) -> list[Run]:
-    """Runs of sequences that hold every piece of the ``histogram`` (length to
-    number of pieces) once.  Size and time depend on the capacity only."""
-    used = dict.fromkeys(histogram, 0)
+def _configured(large: dict[int, int], capacity: int, groups: int) -> list[Run]:
+    """Runs from the best mix of configurations of rounded lengths, with the actual
+    lengths in the place of the rounded ones.  Some pieces are left over."""
+    merged: dict[int, list[tuple[int, int]]] = {}
+    for part in _grouped(large, groups):  # groups cut from one length have one size
+        merged.setdefault(part[0][0], []).extend(part)
+    queues = [part[::-1] for part in merged.values()]
+    counts = [sum(n for _, n in q) for q in queues]
     runs: list[Run] = []
-    total = 0
-    large = {x: n for x, n in histogram.items() if x * SMALL_SHARE > capacity and n}
-    if large:
-        parts = _grouped(large, groups)
-        merged: dict[int, list[tuple[int, int]]] = {}
-        for part in parts:  # groups cut from one length have one size
-            merged.setdefault(part[0][0], []).extend(part)
-        sizes = list(merged)
-        queues = [merged[s][::-1] for s in sizes]
-        counts = [sum(n for _, n in q) for q in queues]
-        for pattern, sequences in configurations(sizes, counts, capacity):
-            slots = [g for g, n in enumerate(pattern) for _ in range(round(n))]
-            sequences = min([sequences, *(counts[g] // round(pattern[g]) for g in set(slots))])
-            new = [Run(total, sequences, capacity, [])] if sequences else []
-            for g in slots:  # put the actual lengths in the place of the rounded ones
-                counts[g] -= sequences
-                done = []
-                while new:
-                    run = new.pop()
-                    length, left = queues[g].pop()
-                    if left > run.count:
-                        queues[g].append((length, left - run.count))
-                    elif left < run.count:
-                        new.append(run.split(left))
-                    run.slots.append((length, used[length]))
-                    run.free -= length
-                    used[length] += run.count
-                    done.append(run)
-                new = done[::-1]
-            runs += new
-            total += sequences
+    for pattern, sequences in configurations(list(merged), counts, capacity):
+        slots = [g for g, n in enumerate(pattern) for _ in range(round(n))]
+        sequences = min([sequences, *(counts[g] // round(pattern[g]) for g in set(slots))])
+        new = [Run(sequences, capacity)] if sequences else []
+        for g in slots:
+            counts[g] -= sequences
+            done = []
+            while new:
+                run = new.pop()
+                length, left = queues[g].pop()
+                if left > run.count:
+                    queues[g].append((length, left - run.count))
+                elif left < run.count:
+                    new.append(run.split(left))
+                run.add(length)
+                done.append(run)
+            new = done[::-1]
+        runs += new
+    return runs
+
+
+def _best_fit(histogram: dict[int, int], runs: list[Run], capacity: int) -> list[Run]:
+    """``runs`` and as many more as it takes to hold every piece, the longest first and
+    each where the least room remains."""
+    left_over = dict(histogram)
     by_room: dict[int, list[Run]] = {}
     for run in runs:
-        by_room.setdefault(run.free, []).append(run)
-    full: list[Run] = []
-    for length in sorted(histogram, reverse=True):
-        left = histogram[length] - used[length]
+        by_room.setdefault(run.free, []).append(replace(run, lengths=[*run.lengths]))
+        for length in run.lengths:
+            left_over[length] -= run.count
+    for length in sorted(left_over, reverse=True):
+        left = left_over[length]
         while left:
             room = next((r for r in range(length, capacity + 1) if by_room.get(r)), None)
-            if room is None:
-                run = Run(total, -(-left // (capacity // length)), capacity, [])
-                total += run.count
-            else:
-                run = by_room[room].pop()
+            run = by_room[room].pop() if room else Run(-(-left // (capacity // length)), capacity)
             if run.count > left:
                 by_room.setdefault(run.free, []).append(run.split(left))
-            run.slots.append((length, used[length]))
-            run.free -= length
-            used[length] += run.count
+            run.add(length)
             left -= run.count
-            (by_room.setdefault(run.free, []) if run.free else full).append(run)
-    return full + [run for group in by_room.values() for run in group if run.slots]
+            by_room.setdefault(run.free, []).append(run)
+    return [run for group in by_room.values() for run in group if run.lengths]
 
 
 def best_plan(histogram: dict[int, int], capacity: int) -> list[Run]:
-    """The plan with the fewest sequences among the group counts tried."""
-    return min(
-        (plan_sequences(histogram, capacity, groups) for groups in GROUP_COUNTS),
-        key=lambda runs: sum(r.count for r in runs),
+    """Runs of sequences that hold every piece of the ``histogram`` (length to number of
+    pieces) once: the plan with the fewest sequences of those tried, best fit alone among
+    them.  Size and time depend on the capacity only."""
+    large = {x: n for x, n in histogram.items() if x * SMALL_SHARE > capacity and n}
+    plans = [_configured(large, capacity, groups) for groups in GROUP_COUNTS] if large else [[]]
+    tried = (
+        _best_fit(histogram, [run for run in plan if run.free <= spare], capacity)
+        for plan in plans
+        for spare in SPARE_TOKENS
     )
+    runs = min(tried, key=lambda runs: sum(r.count for r in runs))
+    total, used = 0, dict.fromkeys(histogram, 0)
+    for run in runs:
+        run.first, total = total, total + run.count
+        run.slots = []
+        for length in run.lengths:
+            run.slots.append((length, used[length]))
+            used[length] += run.count
+    return runs
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -176,22 +193,23 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = SEQUENCE_
     """
     definition = tokenizer_text(tokenizer)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(definition)
         end = np.array([END_ID], dtype="<u4").tobytes()
         for batch in batches:
             rows = []
-            for at, text in enumerate(batch["text"]):
-                ids = encoder.encode(text) + end
+            for at, text in enumerate(batch.column(1)):
+                ids = encoder.encode(text.as_py()) + end
                 cut = ((len(ids) // 4 - 1) % capacity + 1) * 4
                 bounds = [0, *range(cut, len(ids) + 1, capacity * 4)]
                 for piece, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
                     rows.append((at, piece, a // 4, (b - a) // 4, zlib.crc32(memoryview(ids)[a:b])))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield out.assign(doc_id=batch["doc_id"].to_numpy()[out["doc_id"].to_numpy(dtype=int)])
+            at, piece, *numbers = np.array(rows, dtype=np.int64).reshape(-1, 5).T
+            columns = [batch.column(0).take(pa.array(at)), pa.array(piece.astype(np.int32)), *map(pa.array, numbers)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInPandas(
+    return documents.select("doc_id", "text").mapInArrow(
         run, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
     )
 
@@ -233,18 +251,22 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     ranked = blocked.withColumn("_nth", F.row_number().over(order)).join(before, ["length", "_block"])
     ranked = ranked.select(*pieces.columns, (F.col("_before") + F.col("_nth") - 1).alias("_rank"))
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = [*pieces.columns, "sequence_id", "offset"]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = np.zeros(len(batch), dtype=np.int64)
-            length, rank = batch["length"].to_numpy(), batch.pop("_rank").to_numpy()
+            *columns, rank = batch.columns
+            at = np.zeros(len(rank), dtype=np.int64)
+            length, rank = batch.column("length").to_numpy(), rank.to_numpy()
             for value in np.unique(length):
                 a, b = bounds[int(value)]
                 rows = length == value
                 at[rows] = a + np.searchsorted(ranks[a:b], rank[rows], "right") - 1
-            yield batch.assign(sequence_id=firsts[at] + rank - ranks[at], offset=offsets[at])
+            columns += [pa.array(firsts[at] + rank - ranks[at]), pa.array(offsets[at])]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return ranked.mapInPandas(place, f"{schema}, sequence_id long, offset long")
+    return ranked.mapInArrow(place, f"{schema}, sequence_id long, offset long")
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

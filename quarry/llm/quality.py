@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.corpus import read_corpus, settled
+from quarry.llm.corpus import map_frames, read_corpus, settled
 from quarry.llm.language_id import fold
 
 SHRINKAGE = 0.2
@@ -39,13 +39,16 @@ def text_statistics(text: str | None) -> np.ndarray:
     as logarithms.  A null text is an empty one."""
     text = text or ""
     counts, words, lines, n_words = np.zeros(256, dtype=np.int64), Counter(), Counter(), 0
-    for at in range(0, len(text), _SLICE_CHARS):
-        part = text[at : at + _SLICE_CHARS]
+    at = 0
+    while at < len(text):  # slices end with a line, so that no word or line is cut
+        end = text.find("\n", at + _SLICE_CHARS) + 1 or len(text)
+        part, last = text[at:end], end == len(text)
+        at = end
         counts += np.bincount(np.frombuffer(part.encode("utf-8", "replace"), np.uint8), minlength=256)
         found = part.split()
         n_words += len(found)
         words.update(found)
-        lines.update(map(hash, part.split("\n")))
+        lines.update(map(hash, (part if last else part[:-1]).split("\n")))
     total = max(1, int(counts.sum()))
     shares = np.bincount(_CLASS_OF, counts, len(_CLASSES) + 1) / total
     used = counts[counts > 0] / total
@@ -71,7 +74,7 @@ def statistics(documents: DataFrame) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "features": [text_statistics(t) for t in batch["text"]]})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, features array<double>")
+    return map_frames(documents.select("doc_id", "text"), run, f"doc_id {kind}, features array<double>")
 
 
 class Discriminant:
@@ -160,7 +163,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, threshold: float = TH
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     held_out = F.coalesce(fold(HELD_OUT_FOLDS) == HELD_OUT_FOLD, F.lit(False))
-    return known.mapInPandas(run, f"doc_id {kind}, score double").select(
+    return map_frames(known, run, f"doc_id {kind}, score double").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")
     )
 

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_groups
-from quarry.llm.corpus import read_corpus, settled
+from quarry.llm.corpus import map_frames, read_corpus, settled
 from quarry.llm.golay import near_codewords
+from quarry.operators.size import broadcast_if_small
 
 MAX_BITS = 4  # what the keys below guarantee to find
 SHINGLE_WORDS = 4
@@ -71,7 +72,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
             yield pd.DataFrame({"doc_id": batch["doc_id"], "fp": values.view(np.int64)})
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, fp long")
+    return map_frames(documents.select("doc_id", "text"), run, f"doc_id {kind}, fp long")
 
 
 def lookup_keys(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -198,11 +199,13 @@ def without_near_copies(
 ) -> DataFrame:
     """``documents`` with one document of each group, the one with the smallest
     ``doc_id``, all columns unchanged."""
-    kept = (
+    kept = settled(
         near_groups(documents, shingle_words, max_bits)
         .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
         .select(F.col("doc_id").alias("_id"))
     )
+    # Texts move only where there are too many ids to send to every task.
+    kept = broadcast_if_small(kept, kept.count())
     return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
 
 

@@ -36,13 +36,16 @@ class TextEncoder:
     the words around it can be encoded apart.  Most words of a corpus repeat:
     each goes through the tokenizer once and is remembered.  The memory is
     emptied when it holds ``remembered_words``, which changes speed only.
-    Special tokens in a text are ordinary text.
+    A special token written out in a text gets its own id, as the tokenizer does by
+    default, or is ordinary text with ``special_as_text``.
     """
 
-    def __init__(self, definition: str, remembered_words: int = 700_000):
+    def __init__(self, definition: str, remembered_words: int = 700_000, special_as_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = special_as_text
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._special = [] if special_as_text else [token.content for token in added]
         self._limit = remembered_words
         self._memory: dict[str, bytes] = {}
         vocabulary = self._tokenizer.get_vocab()
@@ -61,6 +64,8 @@ class TextEncoder:
         self._memory.update(zip(words, (raw[a:b] for a, b in zip(ends, ends[1:], strict=False)), strict=True))
 
     def _slice(self, text: str) -> bytes:
+        if any(token in text for token in self._special):
+            return self._ids(text).tobytes()
         first, *words = text.split(" ")
         memory = self._memory
         new = list(set(words).difference(memory))

@@ -94,12 +94,10 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     stored = spark.read.parquet(f"{folder}/payloads").select(
         "payload_digest",
         "payload",
-        F.sha2("payload", 256).alias("measured"),
-        F.octet_length("payload").cast("long").alias("payload_bytes"),
     )
 
     def header(name: str) -> Column:
-        return F.regexp_extract("headers", rf"(?m)^{name}: (?:<urn:page:)?([^>\r]*)", 1)
+        return F.regexp_extract("headers", rf"(?md)^{name}: (?:<urn:page:)?([^>\r]*)", 1)
 
     kind = records.schema["page_id"].dataType
     told = header("WARC-Payload-Digest")
@@ -108,9 +106,11 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
         F.raise_error(F.concat(F.lit("payload is missing or damaged: "), told))
     )
     body = F.when(revisit, F.lit(b"")).otherwise(F.col("payload"))
-    return records.join(stored, "payload_digest", "left").select(
+    # Measured on each record's own payload, so a record that lacks it is noticed.
+    rebuilt = records.join(stored, "payload_digest", "left").withColumn("measured", F.sha2("payload", 256))
+    return rebuilt.select(
         "page_id",
-        "payload_bytes",
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
         digest.alias("payload_digest"),
         header("WARC-Type").alias("record_type"),
         F.when(revisit, header("WARC-Refers-To").cast(kind)).alias("refers_to"),

@@ -1,5 +1,6 @@
 import os
 import zlib
+from bisect import bisect_left, insort
 from collections import Counter
 
 import numpy as np
@@ -15,11 +16,14 @@ def tokenizer():
     return Tokenizer.from_file(tokens.default_tokenizer())
 
 
+@pytest.mark.parametrize("special_as_text", [False, True])
 @pytest.mark.parametrize("slice_chars", [1 << 20, 60])
-def test_remembered_words_change_nothing(tokenizer, monkeypatch, slice_chars):
+def test_remembered_words_change_nothing(monkeypatch, slice_chars, special_as_text):
     monkeypatch.setattr(tokens, "_SLICE_CHARS", slice_chars)
-    encoder = tokens.TextEncoder(tokens.tokenizer_text(tokens.default_tokenizer()), remembered_words=30)
-    tokenizer.encode_special_tokens = True
+    definition = tokens.tokenizer_text(tokens.default_tokenizer())
+    encoder = tokens.TextEncoder(definition, 30, special_as_text)
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = special_as_text
     texts = [t for i, t in ODD if i != 6] + ["a  b   c", " x\n y \n\n z ", " a", "a ", "\x1c a \x1cb", "it's we'll 12 45"]
     texts += [prose(i, 50) for i in range(5)]
     for text in texts:
@@ -58,7 +62,6 @@ def test_pieces_are_whole_and_packed(spark, tokenizer):
     docs = documents(spark, ODD)
     rows = packing.pack_documents(docs, tokens.default_tokenizer()).collect()
     check_packed(rows, 2048)
-    tokenizer.encode_special_tokens = True
     want = Counter()
     for doc_id, text in ODD:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
@@ -69,7 +72,29 @@ def test_pieces_are_whole_and_packed(spark, tokenizer):
     assert packing.pack_documents(documents(spark, []), tokens.default_tokenizer()).count() == 0
 
 
-def test_few_sequences_for_the_table(spark, data_dir):
-    rows = packing.packed_documents(spark, os.path.join(data_dir, "sf0.01")).collect()
-    least = -(-sum(r["length"] for r in rows) // 2048)
-    assert check_packed(rows, 2048) <= 1.03 * least
+def best_fit_decreasing(lengths, capacity):
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        at = bisect_left(rooms, length)
+        insort(rooms, (rooms.pop(at) if at < len(rooms) else capacity) - length)
+    return len(rooms)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_never_more_sequences_than_best_fit(spark, data_dir, folder):
+    rows = packing.packed_documents(spark, os.path.join(data_dir, folder)).collect()
+    lengths = [r["length"] for r in rows]
+    least = -(-sum(lengths) // 2048)
+    assert least <= check_packed(rows, 2048) <= best_fit_decreasing(lengths, 2048)
+
+
+def test_grouped_configurations_can_beat_best_fit():
+    histogram = {60: 20, 50: 40, 40: 20, 34: 60, 33: 120, 26: 80, 24: 80}
+    lengths = [x for x, n in histogram.items() for _ in range(n)]
+    assert sum(r.count for r in packing.best_plan(histogram, 100)) <= best_fit_decreasing(lengths, 100)
+
+
+def test_ids_stay_exact_beside_nulls(spark):
+    big = 2**60 + 1
+    rows = packing.pack_documents(documents(spark, [(big, "one"), (None, None), (big + 1, "two")]), tokens.default_tokenizer())
+    assert {r.doc_id for r in rows.collect()} == {big, None, big + 1}
