@@ -90,11 +90,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     a payload does not have the digest its record names.
     """
     records = spark.read.parquet(f"{folder}/records")
-    # Measured before the join, so payloads move only when a caller wants them.
-    stored = spark.read.parquet(f"{folder}/payloads").select(
-        "payload_digest",
-        "payload",
-    )
+    stored = spark.read.parquet(f"{folder}/payloads").select("payload_digest", "payload")
 
     def header(name: str) -> Column:
         return F.regexp_extract("headers", rf"(?md)^{name}: (?:<urn:page:)?([^>\r]*)", 1)
