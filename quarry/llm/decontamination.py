@@ -4,15 +4,18 @@ By the q-gram lemma a passage of m characters that appears with at most k edits
 shares at least ``m + 1 - q - k * q`` of its q-grams with the document, all on
 neighbouring diagonals.  Shared q-grams are counted in overlapping diagonal bands;
 only regions that reach the bound are aligned, within the band, and kept when the
-edits are within the budget.  No passage within the budget is missed.
+edits are within the budget.  No passage within the budget is missed.  Short passages
+are searched without edits, as whole words.
 
 Case, white space and ASCII punctuation are ignored on both sides.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -23,8 +26,8 @@ from quarry.llm.corpus import map_frames, read_corpus
 
 GRAM = 8  # characters; eight bytes are one machine word
 MAX_EDIT_SHARE = 0.1
-SHORTEST = 24  # letters and digits; shorter passages would match by chance
-INDEX_BYTES = 8_000_000  # passages compared in one pass over the documents
+SHORTEST = 24  # letters and digits; shorter passages with edits would match by chance
+INDEX_BYTES = 4_000_000  # passages compared in one pass over the documents
 _WINDOW = 1 << 22
 _FILTER_BITS = 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -40,6 +43,16 @@ def squeezed(text: str) -> np.ndarray:
     return raw[_KEPT[raw]]
 
 
+# Scripts written without spaces, where a passage may start and end anywhere.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
+
+
+def spaced(text: str) -> str:
+    """The lower-cased text with one space for every run of white space and ASCII
+    punctuation, and one at either end."""
+    return re.sub(r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ", f" {text.lower()} ")
+
+
 def _grams(data: np.ndarray) -> np.ndarray:
     """Every run of ``GRAM`` bytes as one integer."""
     data = np.ascontiguousarray(data)
@@ -65,22 +78,34 @@ class PassageIndex:
     """The q-grams of a bounded set of passages."""
 
     def __init__(self, ids: list, texts: list[str], max_edit_share: float = MAX_EDIT_SHARE):
-        known = [(i, squeezed(t)) for i, t in zip(ids, texts, strict=True)]
-        known = [(i, p) for i, p in known if len(p) >= SHORTEST]
-        self.ids = [i for i, _ in known]
-        self.passages = [p for _, p in known]
-        sizes = np.array([len(p) for p in self.passages], dtype=np.int64)
+        known = [(i, squeezed(t), t) for i, t in zip(ids, texts, strict=True)]
+        # Short passages are numbered after the others.
+        known = sorted((k for k in known if len(k[1])), key=lambda k: len(k[1]) < SHORTEST)
+        self.ids = [i for i, _, _ in known]
+        self.passages = [p for _, p, _ in known]
+        sizes = np.array([len(p) for p in self.passages if len(p) >= SHORTEST], dtype=np.int64)
+        self.short: ahocorasick.Automaton | None = None
+        needles: dict[str, list[int]] = {}
+        for number, (_, _, text) in enumerate(known[len(sizes) :], len(sizes)):
+            words = spaced(text)
+            needles.setdefault(words.strip() if _UNSPACED.search(words) else words, []).append(number)
+        if needles:
+            self.short = ahocorasick.Automaton()
+            for needle, numbers in needles.items():
+                self.short.add_word(needle, numbers)
+            self.short.make_automaton()
         # The bound must ask for one shared q-gram at least.
         self.budget = np.minimum((sizes * max_edit_share).astype(np.int64), (sizes - GRAM) // GRAM)
         self.bound = sizes + 1 - GRAM - self.budget * GRAM
         self.longest = int(sizes.max(initial=0))
-        grams = [_grams(p) for p in self.passages] or [np.zeros(0, "<u8")]
+        grams = [_grams(p) for p in self.passages[: len(sizes)]] or [np.zeros(0, "<u8")]
         owner = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
         offset = np.concatenate([np.arange(len(g)) for g in grams])
         every = np.concatenate(grams)
         order = np.argsort(every, kind="stable")
-        self.owner, self.offset = owner[order], offset[order]
-        self.grams, self.first, self.many = np.unique(every[order], return_index=True, return_counts=True)
+        self.owner, self.offset = owner[order].astype(np.int32), offset[order].astype(np.int32)
+        self.grams, first, many = np.unique(every[order], return_index=True, return_counts=True)
+        self.first, self.many = first.astype(np.int32), many.astype(np.int32)
         self.filter = np.zeros(1 << _FILTER_BITS, dtype=bool)
         self.filter[self._slot(self.grams)] = True
 
@@ -97,13 +122,13 @@ class PassageIndex:
         found = np.minimum(np.searchsorted(self.grams, grams[at]), len(self.grams) - 1)
         real = self.grams[found] == grams[at]
         at, found = at[real], found[real]
-        many = self.many[found]
+        many = self.many[found].astype(np.int64)
         total = int(many.sum())
         if total < int(self.bound.min()):
             return
         within = np.arange(total) - np.repeat(np.cumsum(many) - many, many)
         posting = np.repeat(self.first[found], many) + within
-        passage = self.owner[posting]
+        passage = self.owner[posting].astype(np.int64)
         diagonal = np.repeat(at, many) - self.offset[posting] + self.longest
         step = self.budget[passage] + 1
         band = diagonal // step + 1
@@ -119,6 +144,11 @@ class PassageIndex:
         passage in ``text`` that is within its budget."""
         data = squeezed(text)
         best: dict[int, tuple[int, int]] = {}
+        if self.short:
+            words = spaced(text)
+            for last, numbers in self.short.iter(words):
+                if numbers[0] not in best:
+                    best |= dict.fromkeys(numbers, (0, len(squeezed(words[: last + 1]))))
         overlap = 2 * self.longest + GRAM
         for start in range(0, max(1, len(data) - overlap), _WINDOW):
             part = data[start : start + _WINDOW + overlap]
@@ -153,9 +183,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, max_edit_share: float
     passage it holds: ``doc_id``, ``item_id``, ``edits``, ``similarity`` (one less
     the share of edits) and ``ends_at``, the letters and digits before the end of
     the best match, counted in UTF-8 bytes.  Clean documents have no row.  Null
-    texts hold nothing, and passages with fewer than ``SHORTEST`` letters and
-    digits are not looked for.  A benchmark too large for one index is compared
-    in several passes.
+    texts hold nothing, and passages without a letter or digit are not looked for.
+    Those with fewer than ``SHORTEST`` are found where their words stand unchanged and
+    consecutively.  A benchmark too large for one index is compared in several passes.
     """
     kinds = (documents.schema["doc_id"].dataType, benchmark.schema["item_id"].dataType)
     schema = "doc_id {}, item_id {}, edits int, similarity double, ends_at long".format(*(k.simpleString() for k in kinds))

@@ -69,6 +69,15 @@ def test_case_space_and_punctuation_do_not_hide_a_passage(spark):
     assert leaks.find_leaks(documents(spark, []), items).count() == 0
 
 
+def test_short_passages_are_found_as_whole_words(spark):
+    # Made-up questions, shorter than any passage that is searched with edits.
+    items = benchmark(spark, [(1, "What is 7 x 8?"), (2, "cat"), (3, "Why so?"), (4, "你好吗"), (5, "--"), (6, "WHY SO")])
+    docs = documents(spark, {1: "He asked: what is 7 x 8", 2: "concatenate the cats", 3: "A cat. Why, so!", 4: "他说你好吗我说好", 5: "what is 7 x 80", 6: None})
+    found = {(r["doc_id"], r["item_id"]): (r["edits"], r["ends_at"]) for r in leaks.find_leaks(docs, items).collect()}
+    assert found == {(1, 1): (0, 16), (3, 2): (0, 4), (3, 3): (0, 9), (3, 6): (0, 9), (4, 4): (0, 15)}
+    assert {r["doc_id"] for r in leaks.without_leaks(docs, items).collect()} == {2, 5, 6}
+
+
 def test_large_benchmarks_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(leaks, "INDEX_BYTES", 300)
     passages = [(i, prose(200 + i, 15)) for i in range(12)]
