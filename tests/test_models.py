@@ -5,6 +5,7 @@ from datetime import datetime
 import numpy as np
 from pyspark.sql import functions as F
 
+from quarry.operators import similarity
 from quarry.operators.graph import pagerank
 from quarry.operators.sketches import heavy_hitters
 from quarry.plans import access, recommend, words
@@ -42,6 +43,24 @@ def test_similar_movies_match_brute_force(spark):
     assert sorted((r[0], r[1], r[2], round(r[3], 9), r[4]) for r in got) == brute_similar(cells)
 
 
+def test_profiles_go_only_to_blocks_with_their_films(spark):
+    # 300 users of two films each, and a catalogue of 600 blocks.
+    cells = spark.range(600).selectExpr("id div 2 as _u", "id as _i", "1.0D as _v")
+    items = spark.range(600).selectExpr("id as _i", "cast(id + 1 as int) as _n", "1.0D as _square", "1 as _parts")
+    rows = similarity.profiles_by_block(cells, items, 600).collect()
+    assert len(rows) == 600 and all(len(r["_n"]) == 2 and r["part"] in [n % 600 for n in r["_n"]] for r in rows)
+
+
+def test_similar_items_of_common_and_rare_items(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "STEP_PRODUCTS", 50)
+    rng = np.random.default_rng(6)
+    cells = [(u, i * 10**12, int(rng.integers(1, 6))) for u in range(200) for i in range(400) if i % 200 == u or rng.random() < 1 / (1 + i)]
+    ratings = spark.createDataFrame(cells, "u long, i long, v int")
+    for size in (30, 1000):
+        got = similarity.item_cosine_top_k(ratings, "u", "i", "v", min_common=1, users_per_block=size).collect()
+        assert sorted((r[0], r[1], r[2], round(r[3], 9), r[4]) for r in got) == brute_similar(cells, min_common=1)
+
+
 def test_factorization_beats_global_mean(spark, data_dir):
     preds = recommend.rating_factorization(spark, f"{data_dir}/sf0.01")
     stats = preds.agg(
