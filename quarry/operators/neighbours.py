@@ -9,11 +9,12 @@ true neighbours are found by comparing them with every row.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import top_k_per_group
@@ -25,6 +26,7 @@ MOST_CELLS = 2048
 SAMPLE_ROWS = 16_384  # from which the centres are learned
 PROBED_ROWS = 256  # whose true neighbours are found to measure recall
 BROADCAST_BLOCKS = 256  # about 128 MB at 64 components
+SHELF_BLOCKS = 32  # blocks compared with as many others in one task
 
 _BLOCK = "dims int, cell int, ids binary, units binary"
 _FOUND = "vec_id long, other_id long, sim double"
@@ -95,35 +97,93 @@ def _near_cells(items: DataFrame, centres: dict[int, np.ndarray], probes: dict[i
     return items.sparkSession.createDataFrame(rows, "dims int, asking int, near array<int>")
 
 
+class _Best:
+    """The ``k`` most similar rows of each vector of one block, among the blocks seen."""
+
+    def __init__(self, ids: np.ndarray, units: np.ndarray, k: int):
+        self.ids, self.units, self.k = ids, units, k
+        self.row, self.other, self.sim = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        self.least = np.full(len(ids), -1.0)  # similarity of the last of k rows
+
+    def compare(self, others: np.ndarray, items: np.ndarray) -> None:
+        # Rounded, so that equal vectors tie whatever the order of summing.
+        sims = np.round(np.clip(self.units @ items.T, -1, 1), 12)
+        sims[self.ids[:, None] == others] = -2
+        least = self.least
+        if len(others) > self.k and least.min() <= -1:
+            least = np.maximum(least, np.partition(sims, -self.k, axis=1)[:, -self.k])
+        x, y = np.nonzero(sims >= least[:, None])
+        row, other, sim = np.r_[self.row, x], np.r_[self.other, others[y]], np.r_[self.sim, sims[x, y]]
+        order = np.lexsort((other, -sim, row))
+        row, other, sim = row[order], other[order], sim[order]
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        self.least[row[place == self.k - 1]] = sim[place == self.k - 1]
+        self.row, self.other, self.sim = (c[place < self.k] for c in (row, other, sim))
+
+    def frame(self) -> pd.DataFrame:
+        return pd.DataFrame({"vec_id": self.ids[self.row], "other_id": self.other, "sim": self.sim})
+
+
+def _vectors(ids: bytes, units: bytes, dims: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.frombuffer(ids, dtype=np.int64), np.frombuffer(units).reshape(-1, dims)
+
+
+def _search_joined(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
+    """Best rows from pairs of blocks; pairs of one asking block that follow each other
+    give one result."""
+    asking, best = None, None
+    for batch in batches:
+        for row in batch.itertuples(index=False):
+            if row.q_ids != asking:
+                if best:
+                    yield best.frame()
+                asking, best = row.q_ids, _Best(*_vectors(row.q_ids, row.q_units, row.dims), k)
+            best.compare(*_vectors(row.ids, row.units, row.dims))
+    if best:
+        yield best.frame()
+
+
+def _found(queries: DataFrame, items: DataFrame, near: DataFrame, k: int) -> DataFrame:
+    """The best rows of ``items`` for each vector of ``queries`` among the cells near its
+    own, a few times ``k`` where the blocks are searched in several tasks."""
+    asked = queries.select(
+        "dims", F.col("cell").alias("asking"), F.col("ids").alias("q_ids"), F.col("units").alias("q_units")
+    ).join(F.broadcast(near), ["dims", "asking"])
+    n_blocks = items.count()
+    shelves = math.ceil(n_blocks / SHELF_BLOCKS)
+    if n_blocks <= BROADCAST_BLOCKS or (near.agg(F.max(F.size("near"))).first()[0] or 0) < shelves:
+        pairs = asked.withColumn("cell", F.explode("near")).drop("near", "asking")
+        pairs = pairs.join(broadcast_if_small(items, n_blocks, BROADCAST_BLOCKS), ["dims", "cell"])
+        return pairs.mapInPandas(lambda batches: _search_joined(batches, k), _FOUND)
+
+    # Most cells are near: every shelf of asking blocks meets every shelf of blocks, so
+    # that a block moves once for each shelf and not once for each cell.
+    def shelf(ids: str, count: int) -> Column:
+        return F.pmod(F.xxhash64(ids), F.lit(count)).cast("int")
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    def search(asking: pd.DataFrame, blocks: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"vec_id": [], "other_id": [], "sim": []})]
+        for q in asking.itertuples(index=False):
+            best, cells = _Best(*_vectors(q.q_ids, q.q_units, q.dims), k), set(q.near)
+            for row in blocks.itertuples(index=False):
+                if row.cell in cells:
+                    best.compare(*_vectors(row.ids, row.units, q.dims))
+            found.append(best.frame())
+        return pd.concat(found[1:] or found)
+
+    asking_shelves = max(1, math.ceil(queries.count() / SHELF_BLOCKS))
+    left = asked.select("*", shelf("q_ids", asking_shelves).alias("x"), every(shelves).alias("y"))
+    right = items.withColumnRenamed("dims", "size").select("*", shelf("ids", shelves).alias("y"), every(asking_shelves).alias("x"))
+    return left.groupBy("dims", "x", "y").cogroup(right.groupBy("size", "x", "y")).applyInPandas(search, _FOUND)
+
+
 def _compared(queries: DataFrame, items: DataFrame, near: DataFrame, k: int) -> DataFrame:
     """The ``k`` most similar rows of ``items`` of each vector of ``queries`` among the
     cells near its own."""
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                ids, others = (np.frombuffer(x, dtype=np.int64) for x in (row.q_ids, row.ids))
-                queries, items = (np.frombuffer(x).reshape(-1, row.dims) for x in (row.q_units, row.units))
-                # Rounded, so that equal vectors tie whatever the order of summing.
-                sims = np.round(np.clip(queries @ items.T, -1, 1), 12)
-                sims[ids[:, None] == others] = -2
-                least = np.partition(sims, -k, axis=1)[:, -k, None] if len(others) > k else -1
-                x, y = np.nonzero((sims >= least) & (sims > -2))
-                order = np.lexsort((others[y], -sims[x, y], x))
-                x, y = x[order], y[order]
-                place = np.arange(len(x)) - np.searchsorted(x, x)
-                x, y = x[place < k], y[place < k]
-                yield pd.DataFrame({"vec_id": ids[x], "other_id": others[y], "sim": sims[x, y]})
-
-    asked = (
-        queries.select("dims", F.col("cell").alias("asking"), F.col("ids").alias("q_ids"), F.col("units").alias("q_units"))
-        .join(F.broadcast(near), ["dims", "asking"])
-        .withColumn("cell", F.explode("near"))
-        .drop("near", "asking")
-    )
-    pairs = asked.join(broadcast_if_small(items, items.count(), BROADCAST_BLOCKS), ["dims", "cell"])
-    found = pairs.mapInPandas(search, _FOUND)
-    return top_k_per_group(found, ["vec_id"], [F.desc("sim"), F.asc("other_id")], k)
+    return top_k_per_group(_found(queries, items, near, k), ["vec_id"], [F.desc("sim"), F.asc("other_id")], k)
 
 
 def cosine_neighbours(vectors: DataFrame, k: int = 10, recall: float = 0.95, exact: bool = False) -> DataFrame:

@@ -43,6 +43,25 @@ def test_neighbours(spark, monkeypatch, exact, broadcast_blocks):
     assert good == 9000 if exact else good >= 0.9 * 9000
 
 
+@pytest.mark.parametrize(("broadcast_blocks", "tasks"), [(10_000, 1), (0, 4)])
+def test_rows_found_do_not_grow_with_the_cells_searched(spark, monkeypatch, broadcast_blocks, tasks):
+    monkeypatch.setattr(neighbours, "BROADCAST_BLOCKS", broadcast_blocks)
+    rng = np.random.default_rng(2)
+    # 20 cells of 30 vectors, all near each other.
+    blocks = [(4, cell, np.arange(cell * 30, cell * 30 + 30).tobytes(), v.tobytes())
+              for cell, v in enumerate(v / np.linalg.norm(v, axis=1, keepdims=True) for v in rng.normal(size=(20, 30, 4)))]
+    items = spark.createDataFrame(blocks, neighbours._BLOCK)
+    near = spark.createDataFrame([(4, cell, list(range(20))) for cell in range(20)], "dims int, asking int, near array<int>")
+    monkeypatch.setattr(neighbours, "SHELF_BLOCKS", 5)
+    found = neighbours._found(items, items, near, 10).toPandas()
+    assert len(found) <= 600 * 10 * tasks and found["vec_id"].nunique() == 600
+    v = np.concatenate([np.frombuffer(b[3]).reshape(-1, 4) for b in blocks])
+    sims = np.round(v @ v.T, 9)
+    np.fill_diagonal(sims, -2)
+    best = neighbours._compared(items, items, near, 10).toPandas().sort_values(["vec_id", "rnk"])
+    assert np.allclose(best["sim"].to_numpy().reshape(600, 10), np.sort(sims, axis=1)[:, :-11:-1])
+
+
 def test_unusable_vectors_and_few_rows(spark):
     rows = [(1, [1.0, 0.0], 1), (2, [2.0, 0.0], 1), (3, [0.0, 1.0], None), (4, None, 1), (5, [], 1), (6, [0.0, 0.0], 1),
             (7, [math.nan, 1.0], 1), (8, [math.inf, 1.0], 1), (9, [None, 1.0], 1), (10, [1.0], 1), (2**60 + 1, [1.0, 0.0], 1)]
