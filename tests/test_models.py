@@ -61,6 +61,22 @@ def test_similar_items_of_common_and_rare_items(spark, monkeypatch):
         assert sorted((r[0], r[1], r[2], round(r[3], 9), r[4]) for r in got) == brute_similar(cells, min_common=1)
 
 
+def test_predicted_pairs_do_not_move_to_their_films(spark):
+    cells = spark.createDataFrame([(u, m, float(1 + (u + m) % 5)) for u in range(20) for m in range(10)], "user_id long, movie_id long, rating double")
+    model = recommend.fit_ratings_model(cells, rank=3, iterations=2)
+    names = [f"spark.sql.{x}autoBroadcastJoinThreshold" for x in ("", "adaptive.")]
+    try:
+        for name in names:
+            spark.conf.set(name, "-1")
+        found = model.predict(cells.unionByName(spark.createDataFrame([(99, 1, 1.0)], cells.schema)))
+        assert "BroadcastHashJoin [movie_id" in found._jdf.queryExecution().executedPlan().toString()
+        rows = {(r["user_id"], r["movie_id"]): r["prediction"] for r in found.collect()}
+    finally:
+        for name in names:
+            spark.conf.unset(name)
+    assert len(rows) == 201 and rows.pop((99, 1)) is None and all(0 < x < 7 for x in rows.values())
+
+
 def test_factorization_beats_global_mean(spark, data_dir):
     preds = recommend.rating_factorization(spark, f"{data_dir}/sf0.01")
     stats = preds.agg(
